@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import model, quality, retention, revenue
+from marketlens.operators import delivery, geography, model, payments, quality, retention, revenue, rfm, sellers
+from marketlens.plans import jobs
+from marketlens.session import work_dir
 from marketlens.sources.tables import read_table, read_tables
 
 
@@ -110,3 +112,132 @@ def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.customer_profile(_t(spark, data_dir))
+
+
+# --- delivery --------------------------------------------------------------
+
+def delivery_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_buckets(read_table(spark, data_dir, "shop_orders"))
+
+
+def delivery_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_review_scores(_t(spark, data_dir))
+
+
+def delivery_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_satisfaction(model.order_facts(_t(spark, data_dir), with_dimensions=False))
+
+
+def delivery_score_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = model.order_facts(_t(spark, data_dir), with_dimensions=False)
+    return delivery.delivery_score_gap(delivery.delivery_satisfaction(facts))
+
+
+def state_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.state_delivery_delay(_t(spark, data_dir))
+
+
+def monthly_late_delivery_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.monthly_late_delivery_share(read_table(spark, data_dir, "shop_orders"))
+
+
+# --- sellers ---------------------------------------------------------------
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.seller_scorecard(_t(spark, data_dir))
+
+
+def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.seller_performance(_facts(spark, data_dir))
+
+
+def revenue_at_risk_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.revenue_at_risk_threshold(_t(spark, data_dir))
+
+
+def revenue_at_risk_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.revenue_at_risk_quantile(sellers.seller_performance(_facts(spark, data_dir)))
+
+
+def low_rated_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.write_low_rated_sellers(_t(spark, data_dir), work_dir(spark, "low_rated_sellers"))
+
+
+# --- geography -------------------------------------------------------------
+
+def interstate_revenue_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.interstate_revenue_flow(_facts(spark, data_dir))
+
+
+def state_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.state_revenue_share(_t(spark, data_dir))
+
+
+def state_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.state_performance(model.order_facts(_t(spark, data_dir), with_dimensions=False))
+
+
+def state_satisfaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.state_satisfaction_flags(model.order_facts(_t(spark, data_dir), with_dimensions=False))
+
+
+# --- payments --------------------------------------------------------------
+
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.payment_mix(read_table(spark, data_dir, "order_payments"))
+
+
+def installment_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payments.installment_split(read_table(spark, data_dir, "order_payments"))
+
+
+def delivered_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return payments.delivered_payment_mix(t.orders, t.payments)
+
+
+def delivered_installment_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return payments.delivered_installment_split(t.orders, t.payments)
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return payments.payment_reconciliation(t.orders, t.items, t.payments)
+
+
+# --- RFM -------------------------------------------------------------------
+
+def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_base(_t(spark, data_dir))
+
+
+def _rfm_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.order_facts(_t(spark, data_dir), with_dimensions=False)
+
+
+def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_metrics(_rfm_facts(spark, data_dir))
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_scores(rfm.rfm_metrics(_rfm_facts(spark, data_dir)))
+
+
+def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(_rfm_facts(spark, data_dir))))
+
+
+def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(_rfm_facts(spark, data_dir))))
+    return rfm.rfm_segment_summary(segments)
+
+
+def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.rfm_segmentation(_t(spark, data_dir), work_dir(spark, "rfm_segmentation"))
+
+
+# --- stored fact table -----------------------------------------------------
+
+def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.write_order_facts(_t(spark, data_dir), work_dir(spark, "order_facts"))
