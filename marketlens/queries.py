@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import delivery, geography, model, payments, quality, retention, revenue, rfm, sellers
-from marketlens.plans import jobs
+from marketlens.plans import jobs, reports
 from marketlens.session import work_dir
 from marketlens.sources.tables import read_table, read_tables
 
@@ -241,3 +241,37 @@ def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_order_facts(_t(spark, data_dir), work_dir(spark, "order_facts"))
+
+
+# --- audits and jobs -------------------------------------------------------
+
+def timestamp_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.timestamp_parse_audit(_t(spark, data_dir))
+
+
+def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_key_audit(_t(spark, data_dir))
+
+
+def duplicate_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_row_audit(_t(spark, data_dir))
+
+
+def label_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.label_variant_audit(_t(spark, data_dir))
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.data_quality_report(spark, data_dir, work_dir(spark, "data_quality_report"))
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.load_raw_tables(spark, data_dir, work_dir(spark, "typed_tables"))
+
+
+def growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.growth_report(_t(spark, data_dir), work_dir(spark, "growth_report"))
+
+
+def analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.analysis_suite(_t(spark, data_dir), work_dir(spark, "analysis_suite"))
