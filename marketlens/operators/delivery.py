@@ -65,26 +65,38 @@ def delivery_buckets(orders: DataFrame) -> DataFrame:
 
 def _dated_review_rows(t: Tables) -> DataFrame:
     """Delivered orders with a delivery time, times every review row of the order."""
-    orders = delivered_orders(t.orders).where(F.col("order_delivered_customer_date").isNotNull())
-    orders = orders.select(
+    return dated_delivered_orders(t.orders).join(t.reviews.select("order_id", "review_score"), "order_id")
+
+
+def delivery_review_scores(t: Tables) -> DataFrame:
+    """Review rows and mean score per fractional-day bucket."""
+    return review_bucket_report(review_bucket_totals(_dated_review_rows(t)))
+
+
+def dated_delivered_orders(orders: DataFrame) -> DataFrame:
+    """Delivered orders with a delivery time: order id, customer id and lateness in seconds."""
+    d = delivered_orders(orders).where(F.col("order_delivered_customer_date").isNotNull())
+    return d.select(
         "order_id", "customer_id",
         seconds_between("order_estimated_delivery_date", "order_delivered_customer_date").alias("secs"),
     )
-    return orders.join(t.reviews.select("order_id", "review_score"), "order_id")
 
 
-def delivery_review_scores(t: Tables) -> DataFrame:
-    """Review rows and mean score per fractional-day bucket."""
-    rows = _dated_review_rows(t).withColumn("delivery_status", bucket_of_seconds("secs"))
-    agg = rows.groupBy("delivery_status").agg(
+def review_bucket_totals(rows: DataFrame) -> DataFrame:
+    """Per bucket: review rows, score sum and scored rows (additive, so streamable)."""
+    return rows.withColumn("delivery_status", bucket_of_seconds("secs")).groupBy("delivery_status").agg(
         F.count(F.lit(1)).alias("order_count"),
-        F.sum("review_score").alias("_s"),
-        F.count("review_score").alias("_n"),
+        F.sum("review_score").alias("score_sum"),
+        F.count("review_score").alias("scored"),
     )
+
+
+def review_bucket_report(totals: DataFrame) -> DataFrame:
+    """Rounded mean score and share of rows per bucket from additive totals."""
     total = F.sum("order_count").over(Window.partitionBy())
-    return agg.select(
+    return totals.select(
         "delivery_status", "order_count",
-        round_ratio("_s", "_n").alias("avg_review_score"),
+        round_ratio("score_sum", "scored").alias("avg_review_score"),
         pct(F.col("order_count"), total, 1).alias("pct_of_orders"),
     ).orderBy("delivery_status")
 

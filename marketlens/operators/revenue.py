@@ -30,7 +30,12 @@ def monthly_revenue(t: Tables) -> DataFrame:
 
     ``avg_order_value`` is a mean per item line, not per order.
     """
-    lines = _delivered_lines(t).withColumns({
+    return monthly_revenue_from_lines(_delivered_lines(t))
+
+
+def monthly_revenue_from_lines(lines: DataFrame) -> DataFrame:
+    """The monthly report from delivered (order_id, purchase time, price, freight) lines."""
+    lines = lines.withColumns({
         "month": month_of("order_purchase_timestamp"),
         "value": line_value(),
     })

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import delivery, geography, model, payments, quality, retention, revenue, rfm, sellers
 from marketlens.plans import jobs, reports
 from marketlens.session import work_dir
+from marketlens.streaming import runs as streaming_runs
 from marketlens.sources.tables import read_table, read_tables
 
 
@@ -275,3 +276,13 @@ def growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.analysis_suite(_t(spark, data_dir), work_dir(spark, "analysis_suite"))
+
+
+# --- streams ---------------------------------------------------------------
+
+stream_order_facts = streaming_runs.stream_order_facts
+stream_monthly_revenue = streaming_runs.stream_monthly_revenue
+stream_status_counts = streaming_runs.stream_status_counts
+stream_delivery_review_scores = streaming_runs.stream_delivery_review_scores
+stream_daily_orders = streaming_runs.stream_daily_orders
+stream_late_delivery_alerts = streaming_runs.stream_late_delivery_alerts
