@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import delivery, geography, model, payments, quality, retention, revenue, rfm, sellers
+from marketlens.operators import approx, delivery, geography, learning, model, payments, quality, retention, revenue, rfm, sellers
 from marketlens.plans import jobs, reports
-from marketlens.session import work_dir
+from marketlens.session import run_dir, work_dir
 from marketlens.streaming import runs as streaming_runs
 from marketlens.sources.tables import read_table, read_tables
 
@@ -286,3 +286,42 @@ stream_status_counts = streaming_runs.stream_status_counts
 stream_delivery_review_scores = streaming_runs.stream_delivery_review_scores
 stream_daily_orders = streaming_runs.stream_daily_orders
 stream_late_delivery_alerts = streaming_runs.stream_late_delivery_alerts
+
+
+# --- approximate forms -----------------------------------------------------
+
+def approx_distinct_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_buyers_by_month(_t(spark, data_dir))
+
+
+def approx_seller_score_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_seller_score_cutoff(sellers.seller_performance(_facts(spark, data_dir)))
+
+
+def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_rfm_scores(rfm.rfm_metrics(_rfm_facts(spark, data_dir)))
+
+
+def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_categories(_t(spark, data_dir))
+
+
+# --- learned models --------------------------------------------------------
+
+def review_score_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'review_score_model')}/model"
+    return learning.review_score_model(_t(spark, data_dir), path).select("order_id", "p_low")
+
+
+def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'late_delivery_risk_model')}/model"
+    return learning.late_delivery_risk_model(_t(spark, data_dir), path)
+
+
+def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'repeat_purchase_model')}/model"
+    return learning.repeat_purchase_model(_t(spark, data_dir), path)
+
+
+def rfm_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.rfm_kmeans_clusters(rfm.rfm_metrics(_rfm_facts(spark, data_dir)))
