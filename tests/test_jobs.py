@@ -67,3 +67,26 @@ def test_analysis_suite_counts_rows(spark, odd_dir, tmp_path):
     assert set(got) == set(reports.suite_queries())
     for name in ("status_distribution", "rfm_segments", "payment_reconciliation"):
         assert got[name] == getattr(Q, name)(spark, odd_dir).count()
+
+
+def test_merge_replaces_changed_orders_and_is_idempotent(spark, odd_dir, tmp_path):
+    import dataclasses
+
+    from marketlens.operators import model
+    from marketlens.plans.upsert import merge_order_facts, store_order_facts
+
+    t = read_tables(spark, odd_dir)
+    base = str(tmp_path / "facts")
+    store_order_facts(t, base)
+    # a batch that cancels some delivered orders and re-sends others unchanged
+    delivered = t.orders.where(F.col("order_status") == "delivered")
+    cancelled = delivered.where(F.col("order_id").startswith("0")).withColumn("order_status", F.lit("canceled"))
+    unchanged = delivered.where(F.col("order_id").startswith("1"))
+    batch = cancelled.unionByName(unchanged)
+    merged = merge_order_facts(base, batch, t)
+    again = merge_order_facts(base, batch, t)
+    gone = {r.order_id for r in cancelled.select("order_id").collect()}
+    expected = model.order_facts(dataclasses.replace(
+        t, orders=t.orders.join(cancelled.select("order_id"), "order_id", "left_anti")))
+    assert merged.count() == expected.count() == again.count()
+    assert not ({r.order_id for r in merged.select("order_id").distinct().collect()} & gone)
