@@ -43,13 +43,14 @@ def is_delivered(status: str | Column = "order_status") -> Column:
 
 
 def month_of(ts: str | Column) -> Column:
-    """Calendar month 'yyyy-MM' of a timestamp; NULL stays NULL."""
-    return F.date_format(col_(ts), "yyyy-MM")
+    """Calendar month 'yyyy-MM' of a zone-free timestamp; NULL stays NULL.
 
-
-def day_of(ts: str | Column) -> Column:
-    """Calendar day 'yyyy-MM-dd' of a timestamp; NULL stays NULL."""
-    return F.date_format(col_(ts), "yyyy-MM-dd")
+    Built from ``year``/``month``, which read the wall clock of a
+    ``timestamp_ntz`` directly (``date_format`` would pass through the
+    session time zone).
+    """
+    c = col_(ts)
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

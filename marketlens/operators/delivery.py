@@ -98,7 +98,7 @@ def review_bucket_report(totals: DataFrame) -> DataFrame:
         "delivery_status", "order_count",
         round_ratio("score_sum", "scored").alias("avg_review_score"),
         pct(F.col("order_count"), total, 1).alias("pct_of_orders"),
-    ).orderBy("delivery_status")
+    )
 
 
 def delivery_satisfaction(facts: DataFrame) -> DataFrame:
@@ -108,7 +108,6 @@ def delivery_satisfaction(facts: DataFrame) -> DataFrame:
         kept.withColumn("delivery_status", bucket_of_days("days_late"))
         .groupBy("delivery_status")
         .agg(F.count_distinct("order_id").alias("orders"), F.avg("review_score").alias("avg_score"))
-        .orderBy("delivery_status")
     )
 
 
@@ -135,7 +134,7 @@ def state_delivery_delay(t: Tables) -> DataFrame:
         "customer_state", "total_orders",
         round_ratio("_secs", F.col("_dn") * F.lit(SECONDS_PER_DAY)).alias("avg_days_vs_estimate"),
         round_ratio("_s", "_n").alias("avg_review_score"),
-    ).orderBy(F.desc_nulls_last("avg_days_vs_estimate"), F.asc_nulls_last("customer_state"))
+    )
 
 
 def monthly_late_delivery_share(orders: DataFrame) -> DataFrame:
@@ -151,7 +150,7 @@ def monthly_late_delivery_share(orders: DataFrame) -> DataFrame:
         F.count_if(F.col("secs") > 0).cast("long").alias("late_orders"),
         F.count_if(F.col("secs") > 3 * SECONDS_PER_DAY).cast("long").alias("very_late_orders"),
     )
-    return agg.withColumn("late_share", F.col("late_orders") / F.col("orders")).orderBy("month")
+    return agg.withColumn("late_share", F.col("late_orders") / F.col("orders"))
 
 
 _SECS = "date_diff('second', order_estimated_delivery_date, order_delivered_customer_date)"

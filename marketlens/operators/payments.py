@@ -29,7 +29,7 @@ def payment_mix(payments: DataFrame) -> DataFrame:
         mean_money("_rev", "_n").alias("avg_order_value"),
         round_money("_rev").alias("total_revenue"),
         round_ratio(money_cents("_rev") * F.lit(100), money_cents("_all")).alias("revenue_share_pct"),
-    ).orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("payment_type"))
+    )
 
 
 def installment_split(payments: DataFrame, payment_type: str = CREDIT_CARD) -> DataFrame:
@@ -46,7 +46,7 @@ def installment_split(payments: DataFrame, payment_type: str = CREDIT_CARD) -> D
         "payment_behaviour", "total_orders",
         mean_money("_rev", "_n").alias("avg_order_value"),
         round_money("_rev").alias("total_revenue"),
-    ).orderBy(F.desc_nulls_last("avg_order_value"))
+    )
 
 
 def _delivered_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def delivered_payment_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
         "payment_type", "orders",
         exact_mean("_rev", "_n").alias("avg_value"),
         F.coalesce(F.col("_rev"), F.lit(0)).cast("double").alias("total_rev"),
-    ).orderBy(F.desc("total_rev"), F.asc_nulls_last("payment_type"))
+    )
 
 
 def delivered_installment_split(orders: DataFrame, payments: DataFrame,

@@ -34,7 +34,7 @@ def status_distribution(orders: DataFrame) -> DataFrame:
     total = F.sum("order_count").over(Window.partitionBy())
     return counts.select(
         "order_status", "order_count", pct(F.col("order_count"), total).alias("pct")
-    ).orderBy(F.desc("order_count"), F.asc_nulls_last("order_status"))
+    )
 
 
 def null_audit(df: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -47,7 +47,7 @@ def order_frequency(counts: DataFrame) -> DataFrame:
     total = F.sum("num_customers").over(Window.partitionBy())
     return hist.select(
         "order_count", "num_customers", pct(F.col("num_customers"), total).alias("pct_of_customers")
-    ).orderBy("order_count")
+    )
 
 
 def order_frequency_head(frequency: DataFrame, most_common: int = 6, smallest: int = 5) -> DataFrame:

@@ -48,7 +48,7 @@ def monthly_revenue_from_lines(lines: DataFrame) -> DataFrame:
         "month", "total_orders",
         round_money("rev").alias("total_revenue"),
         mean_money("rev", "n").alias("avg_order_value"),
-    ).orderBy(F.asc_nulls_first("month"))
+    )
 
 
 def revenue_trend(facts: DataFrame, start: str = TREND_START, end: str = TREND_END) -> DataFrame:
@@ -64,7 +64,6 @@ def revenue_trend(facts: DataFrame, start: str = TREND_START, end: str = TREND_E
             F.coalesce(F.sum("order_value"), F.lit(0)).cast("double").alias("revenue"),
             F.count_distinct("order_id").alias("orders"),
         )
-        .orderBy("month")
     )
 
 

@@ -62,7 +62,7 @@ def seller_scorecard(t: Tables) -> DataFrame:
         round_money("_rev").alias("total_revenue"),
         round_ratio("_s", "_n").alias("avg_review_score"),
         round_ratio("_secs", F.col("_dn") * F.lit(SECONDS_PER_DAY)).alias("avg_days_vs_estimate"),
-    ).orderBy(F.asc_nulls_last("avg_review_score"), F.asc_nulls_last("seller_id"))
+    )
 
 
 def seller_performance(facts: DataFrame) -> DataFrame:

@@ -10,8 +10,6 @@ both shuffle on ``order_id`` only.
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +48,7 @@ def merge_order_facts(base: str, batch_orders: DataFrame, t: Tables) -> DataFram
         raise FileNotFoundError(f"no stored fact table under {base}")
     batch_ids = batch_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     kept = stored.join(batch_ids, "order_id", "left_anti")
-    fresh = model.order_facts(dataclasses.replace(t, orders=batch_orders))
+    fresh = model.order_facts(t.replace(orders=batch_orders))
     merged = kept.unionByName(fresh.select(*schema.fieldNames()))
     path = write_version(merged, base)
     return read_version(spark, path, schema)

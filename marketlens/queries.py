@@ -2,7 +2,8 @@
 
 ``data_dir`` holds the seven shop tables as ``<name>.parquet``.  Each function
 reads the tables lazily and returns the analysis plan; nothing runs until the
-caller triggers an action.  Jobs that write tables live in ``marketlens.plans``
+caller triggers an action.  Results are sets of rows: only top-k reports sort
+(their limit needs it); sort for display when collecting.  Jobs that write tables live in ``marketlens.plans``
 and are exposed here with the same signature.
 """
 

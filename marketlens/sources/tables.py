@@ -8,8 +8,6 @@ malformed cells must become NULL without dropping the row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,48 +75,61 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table ``name`` from ``data_dir`` (a ``name.parquet`` file or folder)."""
-    path = f"{data_dir.rstrip('/')}/{name}.{fmt}" if fmt == "parquet" else f"{data_dir.rstrip('/')}/{name}"
-    return conform(spark.read.format(fmt).load(path), SCHEMAS[name])
+    """Read one table ``name`` from ``data_dir`` (a ``name.parquet`` file or folder).
 
+    The declared schema is given to the reader, so no file footer is read to
+    infer it and Parquet columns are bound by name (extra columns ignored).
+    """
+    base = data_dir.rstrip("/")
+    path = f"{base}/{name}.{fmt}" if fmt == "parquet" else f"{base}/{name}"
+    return conform(spark.read.schema(SCHEMAS[name]).format(fmt).load(path), SCHEMAS[name])
 
-@dataclass(frozen=True)
-class Tables:
-    """The seven shop tables as DataFrames, typed by :data:`SCHEMAS`."""
 
-    orders: DataFrame
-    customers: DataFrame
-    items: DataFrame
-    payments: DataFrame
-    reviews: DataFrame
-    products: DataFrame
-    sellers: DataFrame
+class Tables:
+    """The seven shop tables as DataFrames, typed by :data:`SCHEMAS`.
+
+    Built either from DataFrames (``Tables(orders=..., ...)``) or lazily from a
+    folder (``read_tables``), in which case a table is only opened when an
+    analysis first touches it.
+    """
+
+    FIELDS = ("orders", "customers", "items", "payments", "reviews", "products", "sellers")
+    STORAGE = dict(zip(FIELDS, SCHEMAS))
+
+    def __init__(self, loader=None, **frames: DataFrame):
+        unknown = set(frames) - set(self.FIELDS)
+        if unknown:
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
+        self._loader = loader
+        self._frames = dict(frames)
+
+    def __getattr__(self, field: str) -> DataFrame:
+        if field.startswith("_") or field not in self.FIELDS:
+            raise AttributeError(field)
+        frames = self.__dict__["_frames"]
+        if field not in frames:
+            loader = self.__dict__["_loader"]
+            if loader is None:
+                raise AttributeError(f"table {field} was not given")
+            frames[field] = loader(self.STORAGE[field])
+        return frames[field]
+
+    def replace(self, **frames: DataFrame) -> "Tables":
+        """A copy with some tables swapped (for example a stream of orders)."""
+        out = Tables(self._loader, **self._frames)
+        out._frames.update(frames)
+        return out
 
     def by_name(self) -> dict[str, DataFrame]:
         """Tables keyed by storage name, in export order."""
-        return {
-            "shop_orders": self.orders,
-            "shop_customers": self.customers,
-            "order_items": self.items,
-            "order_payments": self.payments,
-            "order_reviews": self.reviews,
-            "products": self.products,
-            "sellers": self.sellers,
-        }
+        return {storage: getattr(self, field) for field, storage in self.STORAGE.items()}
 
     @staticmethod
     def from_mapping(frames: dict[str, DataFrame]) -> "Tables":
-        return Tables(
-            orders=frames["shop_orders"],
-            customers=frames["shop_customers"],
-            items=frames["order_items"],
-            payments=frames["order_payments"],
-            reviews=frames["order_reviews"],
-            products=frames["products"],
-            sellers=frames["sellers"],
-        )
+        fields = {field: frames[storage] for field, storage in Tables.STORAGE.items()}
+        return Tables(**fields)
 
 
 def read_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Tables:
-    """Read all seven tables from ``data_dir``; nothing is scanned until an action."""
-    return Tables.from_mapping({n: read_table(spark, data_dir, n, fmt) for n in SCHEMAS})
+    """The seven tables of ``data_dir``, opened lazily on first use."""
+    return Tables(lambda name: read_table(spark, data_dir, name, fmt))

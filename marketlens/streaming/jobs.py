@@ -20,8 +20,6 @@ RocksDB provider, ``spark.sql.streaming.stateStore.providerClass``, at scale).
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -79,7 +77,7 @@ def _versioned_sink(out_base: str):
 
 def order_facts_stream(orders: DataFrame, t: Tables) -> DataFrame:
     """Fact rows of a stream of orders, joined to static customers, lines, reviews, dimensions."""
-    facts = model.order_facts(dataclasses.replace(t, orders=orders))
+    facts = model.order_facts(t.replace(orders=orders))
     return facts.select(*STREAM_FACT_COLUMNS)
 
 

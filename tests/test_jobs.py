@@ -70,8 +70,6 @@ def test_analysis_suite_counts_rows(spark, odd_dir, tmp_path):
 
 
 def test_merge_replaces_changed_orders_and_is_idempotent(spark, odd_dir, tmp_path):
-    import dataclasses
-
     from marketlens.operators import model
     from marketlens.plans.upsert import merge_order_facts, store_order_facts
 
@@ -86,7 +84,6 @@ def test_merge_replaces_changed_orders_and_is_idempotent(spark, odd_dir, tmp_pat
     merged = merge_order_facts(base, batch, t)
     again = merge_order_facts(base, batch, t)
     gone = {r.order_id for r in cancelled.select("order_id").collect()}
-    expected = model.order_facts(dataclasses.replace(
-        t, orders=t.orders.join(cancelled.select("order_id"), "order_id", "left_anti")))
+    expected = model.order_facts(t.replace(orders=t.orders.join(cancelled.select("order_id"), "order_id", "left_anti")))
     assert merged.count() == expected.count() == again.count()
     assert not ({r.order_id for r in merged.select("order_id").distinct().collect()} & gone)
