@@ -58,16 +58,16 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
 def first_review(reviews: DataFrame) -> DataFrame:
     """Score of each order's first review in export order (smallest ``line_no``).
 
-    The score of that row is kept even when it is NULL.  Exact repeated rows
-    share their ``line_no`` and score, so taking the minimum of the
-    (line_no, score) pair is deterministic; partial aggregation runs
-    map-side before the shuffle on ``order_id``.
+    The score of that row is kept even when it is NULL (``min_by`` returns
+    the value at the minimum, NULL included).  Exact repeated rows share
+    their ``line_no`` and score, so the result is deterministic.  It is a
+    hash aggregate with a map-side partial step before the shuffle on
+    ``order_id``.
     """
-    first = F.min(F.struct("line_no", "review_score"))
     return (
         reviews.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(first.getField("review_score").alias("review_score"))
+        .agg(F.min_by("review_score", "line_no").alias("review_score"))
     )
 
 
