@@ -215,3 +215,57 @@ WHERE order_purchase_timestamp IS NOT NULL AND order_delivered_customer_date IS
   AND order_estimated_delivery_date IS NOT NULL
 GROUP BY 1
 """
+
+
+def category_review_scores(facts: DataFrame) -> DataFrame:
+    """Per product category: lines, orders, item-weighted mean first-review score, low-score share.
+
+    Low means a first-review score of 1 or 2; lines without a score count
+    in ``lines`` and ``orders`` only.  A NULL category is its own group.
+    """
+    scored = F.col("review_score").isNotNull()
+    agg = facts.where(F.col("product_id").isNotNull()).groupBy("product_category_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.avg("review_score").alias("avg_score"),
+        F.count_if(scored & (F.col("review_score") <= 2)).alias("_low"),
+        F.count_if(scored).alias("_scored"),
+    )
+    return agg.select(
+        "product_category_name", "lines", "orders", "avg_score",
+        F.when(F.col("_scored") > 0, F.col("_low") / F.col("_scored")).alias("low_score_share"),
+    )
+
+
+def seller_state_delivery_delay(facts: DataFrame) -> DataFrame:
+    """Per seller state: delivered lines with a lateness, mean whole days late, late share, mean score.
+
+    The seller-side view of lateness, to tell slow shipping regions from
+    slow delivery regions (``state_delivery_delay`` groups by buyer state).
+    """
+    rows = facts.where(F.col("product_id").isNotNull() & F.col("days_late").isNotNull())
+    agg = rows.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("days_late").alias("avg_days_late"),
+        F.count_if(F.col("days_late") > 0).alias("_late"),
+        F.avg("review_score").alias("avg_score"),
+    )
+    return agg.select(
+        "seller_state", "lines", "avg_days_late",
+        (F.col("_late") / F.col("lines")).alias("late_share"), "avg_score",
+    )
+
+
+CATEGORY_REVIEW_SCORES_SQL = f"""
+SELECT product_category_name, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       avg(review_score) AS avg_score,
+       CASE WHEN count(review_score) > 0 THEN
+         count(*) FILTER (WHERE review_score <= 2) / count(review_score) END AS low_score_share
+FROM ({osql.FACTS}) WHERE product_id IS NOT NULL GROUP BY 1
+"""
+
+SELLER_STATE_DELIVERY_DELAY_SQL = f"""
+SELECT seller_state, count(*) AS lines, avg(days_late) AS avg_days_late,
+       count(*) FILTER (WHERE days_late > 0) / count(*) AS late_share, avg(review_score) AS avg_score
+FROM ({osql.FACTS}) WHERE product_id IS NOT NULL AND days_late IS NOT NULL GROUP BY 1
+"""

@@ -168,3 +168,45 @@ SELECT p.customer_unique_id, min(p.order_purchase_timestamp) AS first_purchase,
        count(DISTINCT p.customer_state) AS states
 FROM ({_PEOPLE_SQL}) p LEFT JOIN s ON s.order_id = p.order_id GROUP BY 1
 """
+
+
+def cohort_revenue_retention(t: Tables) -> DataFrame:
+    """Per first-purchase month cohort and month offset: buyers and their delivered spend.
+
+    The spend counterpart of ``monthly_cohort_retention``: item lines are
+    summed per order first, then per (cohort, offset), so late cohorts'
+    value can be compared with early ones month by month.
+    """
+    spend = (
+        t.items.select("order_id", line_value().alias("v")).where(F.col("v").isNotNull())
+        .groupBy("order_id").agg(F.sum("v").alias("order_spend"))
+    )
+    rows = (
+        _delivered_people(t).where(F.col("order_purchase_timestamp").isNotNull())
+        .select("order_id", "customer_unique_id", month_of("order_purchase_timestamp").alias("month"))
+        .join(spend, "order_id", "left")
+    )
+    rows = rows.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
+    rows = rows.withColumn(
+        "month_offset", (_month_index(F.col("month")) - _month_index(F.col("cohort_month"))).cast("int")
+    )
+    return rows.groupBy("cohort_month", "month_offset").agg(
+        F.count_distinct("customer_unique_id").alias("customers"),
+        F.coalesce(F.sum("order_spend"), F.lit(0)).cast("decimal(22,2)").alias("spend"),
+    )
+
+
+COHORT_REVENUE_RETENTION_SQL = f"""
+WITH s AS (SELECT order_id, sum(price + freight_value) AS order_spend FROM order_items
+           WHERE price IS NOT NULL AND freight_value IS NOT NULL GROUP BY 1),
+m AS (SELECT p.order_id, p.customer_unique_id, strftime(p.order_purchase_timestamp, '%Y-%m') AS month, s.order_spend
+      FROM ({_PEOPLE_SQL}) p LEFT JOIN s ON s.order_id = p.order_id WHERE p.order_purchase_timestamp IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY customer_unique_id) AS cohort_month FROM m)
+SELECT cohort_month,
+       CAST((CAST(substr(month, 1, 4) AS INT) * 12 + CAST(substr(month, 6, 2) AS INT))
+          - (CAST(substr(cohort_month, 1, 4) AS INT) * 12 + CAST(substr(cohort_month, 6, 2) AS INT)) AS INT)
+         AS month_offset,
+       count(DISTINCT customer_unique_id) AS customers,
+       CAST(coalesce(sum(order_spend), 0) AS DECIMAL(22,2)) AS spend
+FROM c GROUP BY 1, 2
+"""

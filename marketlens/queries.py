@@ -326,3 +326,17 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.rfm_kmeans_clusters(rfm.rfm_metrics(_rfm_facts(spark, data_dir)))
+
+
+# --- further analyses --------------------------------------------------------
+
+def cohort_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.cohort_revenue_retention(_t(spark, data_dir))
+
+
+def category_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.category_review_scores(_facts(spark, data_dir))
+
+
+def seller_state_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.seller_state_delivery_delay(_facts(spark, data_dir))
