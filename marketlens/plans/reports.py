@@ -8,6 +8,7 @@ inputs (the fact table) are persisted once per job and released at the end.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,27 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_base: str, fmt: str
     return reduce(DataFrame.unionByName, parts)
 
 
+# Independent result tables are written by this many concurrent Spark jobs.
+WRITERS = 4
+
+
+def write_all(tables: dict[str, Callable[[], DataFrame]], out_base: str, fmt: str = "parquet",
+              coalesce: bool = False) -> dict[str, tuple[str, DataFrame]]:
+    """Build and write each table as its own Spark job, several at a time.
+
+    Small result tables leave most executor slots idle, so their jobs are
+    submitted concurrently.  Any failure is re-raised and fails the caller.
+    Returns name -> (version path, the DataFrame that was written).
+    """
+    def one(name: str) -> tuple[str, tuple[str, DataFrame]]:
+        df = tables[name]()
+        out = df.coalesce(1) if coalesce else df
+        return name, (write_version(out, f"{out_base.rstrip('/')}/{name}", fmt=fmt), df)
+
+    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+        return dict(f.result() for f in [pool.submit(one, n) for n in tables])
+
+
 GROWTH_TABLES = (
     "revenue_trend", "repeat_rate", "order_frequency_head", "delivery_satisfaction",
     "state_satisfaction_flags", "rfm_segment_summary", "revenue_at_risk_quantile",
@@ -101,24 +123,23 @@ def growth_report(t: Tables, out_base: str, fmt: str = "parquet") -> DataFrame:
     spark = t.orders.sparkSession
     facts = model.order_facts(t).persist()
     try:
+        facts.count()  # fill the cache once before concurrent jobs read it
         counts = retention.customer_order_counts(t)
         perf = sellers.seller_performance(facts)
         satisfaction = delivery.delivery_satisfaction(facts)
         metrics = rfm.rfm_metrics(facts)
         tables = {
-            "revenue_trend": revenue.revenue_trend(facts),
-            "repeat_rate": retention.repeat_rate(counts),
-            "order_frequency_head": retention.order_frequency_head(retention.order_frequency(counts)),
-            "delivery_satisfaction": satisfaction,
-            "state_satisfaction_flags": geography.state_satisfaction_flags(facts),
-            "rfm_segment_summary": rfm.rfm_segment_summary(rfm.rfm_segments(rfm.rfm_scores(metrics))),
-            "revenue_at_risk_quantile": sellers.revenue_at_risk_quantile(perf),
-            "delivered_installment_split": payments.delivered_installment_split(t.orders, t.payments),
+            "revenue_trend": lambda: revenue.revenue_trend(facts),
+            "repeat_rate": lambda: retention.repeat_rate(counts),
+            "order_frequency_head": lambda: retention.order_frequency_head(retention.order_frequency(counts)),
+            "delivery_satisfaction": lambda: satisfaction,
+            "state_satisfaction_flags": lambda: geography.state_satisfaction_flags(facts),
+            "rfm_segment_summary": lambda: rfm.rfm_segment_summary(rfm.rfm_segments(rfm.rfm_scores(metrics))),
+            "revenue_at_risk_quantile": lambda: sellers.revenue_at_risk_quantile(perf),
+            "delivered_installment_split": lambda: payments.delivered_installment_split(t.orders, t.payments),
         }
-        written: dict[str, DataFrame] = {}
-        for name, df in tables.items():
-            path = write_version(df.coalesce(1), f"{out_base.rstrip('/')}/{name}", fmt=fmt)
-            written[name] = read_version(spark, path, df.schema, fmt)
+        done = write_all(tables, out_base, fmt, coalesce=True)
+        written = {name: read_version(spark, path, df.schema, fmt) for name, (path, df) in done.items()}
     finally:
         facts.unpersist()
     return growth_findings(written)
@@ -236,15 +257,15 @@ def analysis_suite(t: Tables, out_base: str) -> DataFrame:
     """
     spark = t.orders.sparkSession
     facts = model.order_facts(t).persist()
-    parts = []
+    queries = suite_queries()
     try:
-        for name, fn in suite_queries().items():
-            df = fn(t, facts)
-            path = write_version(df, f"{out_base.rstrip('/')}/{name}")
-            parts.append(
-                spark.read.schema(df.schema).parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
-                .select(F.lit(name).alias("query_name"), "rows_written")
-            )
+        facts.count()  # fill the cache once before concurrent jobs read it
+        done = write_all({name: (lambda fn=fn: fn(t, facts)) for name, fn in queries.items()}, out_base)
     finally:
         facts.unpersist()
+    parts = [
+        spark.read.schema(df.schema).parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
+        .select(F.lit(name).alias("query_name"), "rows_written")
+        for name, (path, df) in done.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
