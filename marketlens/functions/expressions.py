@@ -38,8 +38,13 @@ def parse_time(c: str | Column) -> Column:
 
 
 def is_delivered(status: str | Column = "order_status") -> Column:
-    """Exact, case- and blank-sensitive delivered test; NULL status is not delivered."""
-    return F.coalesce(col_(status) == F.lit(DELIVERED), F.lit(False))
+    """Exact, case- and blank-sensitive delivered test.
+
+    A NULL status gives NULL, which filters, ``count_if`` and ``when`` all
+    treat as not delivered; keeping it a plain equality lets the filter be
+    pushed down to the Parquet scan.
+    """
+    return col_(status) == F.lit(DELIVERED)
 
 
 def month_of(ts: str | Column) -> Column:
@@ -53,9 +58,21 @@ def month_of(ts: str | Column) -> Column:
     return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
 
 
+def _second_of_day(c: Column) -> Column:
+    return F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60) + F.second(c)
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("SECOND", col_(start), col_(end))
+    """Whole seconds from ``start`` to ``end`` (negative when end is earlier).
+
+    Computed from calendar days and seconds of day of the zone-free wall
+    clock, so 24 hours always separate the same clock time on consecutive
+    days whatever the session time zone (a difference of instants would
+    lose or gain an hour across a daylight-saving change).
+    """
+    a, b = col_(start), col_(end)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("long")
+    return days * F.lit(SECONDS_PER_DAY) + (_second_of_day(b) - _second_of_day(a)).cast("long")
 
 
 def floor_days(start: str | Column, end: str | Column) -> Column:
