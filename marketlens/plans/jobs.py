@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import model, rfm, sellers
 from marketlens.plans.store import read_version, write_version
+from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.tables import Tables
 
 
@@ -42,20 +43,18 @@ def rfm_segmentation(t: Tables, out_base: str) -> DataFrame:
     """Metrics, scores and segments per person, plus the segment summary.
 
     Writes ``people`` (one row per person, with the snapshot time) and
-    ``summary``; the fact table is persisted once and feeds both the snapshot
-    and the metrics.  Returns the person table read back from storage.
+    ``summary``; the narrow fact rows are checkpointed once to the shared
+    folder and feed both the snapshot and the metrics.  Returns the person table read back from storage.
     """
     spark = t.orders.sparkSession
+    ensure_checkpoint_dir(spark)
     facts = model.order_facts(t, with_dimensions=False).select(
         "order_id", "customer_unique_id", "order_purchase_timestamp", "order_value"
-    ).persist()
-    try:
-        snap = rfm.snapshot_of(facts)
-        segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(facts, snap))).crossJoin(snap)
-        people_path = write_version(segments, f"{out_base.rstrip('/')}/people")
-        people = read_version(spark, people_path, segments.schema)
-        summary = rfm.rfm_segment_summary(people)
-        write_version(summary.coalesce(1), f"{out_base.rstrip('/')}/summary")
-    finally:
-        facts.unpersist()
+    ).checkpoint(eager=True)
+    snap = rfm.snapshot_of(facts)
+    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(facts, snap))).crossJoin(snap)
+    people_path = write_version(segments, f"{out_base.rstrip('/')}/people")
+    people = read_version(spark, people_path, segments.schema)
+    summary = rfm.rfm_segment_summary(people)
+    write_version(summary.coalesce(1), f"{out_base.rstrip('/')}/summary")
     return people

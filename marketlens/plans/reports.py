@@ -1,8 +1,9 @@
 """Multi-query jobs: data-quality report, raw-table load, growth report, suite.
 
 Each job writes versioned tables (see ``store``) under an output folder the
-caller chooses and returns a small DataFrame describing what it did.  Shared
-inputs (the fact table) are persisted once per job and released at the end.
+caller chooses and returns a small DataFrame describing what it did.  The
+shared input (the fact table) is written once per job and read back by every
+analysis of the job.
 """
 
 from __future__ import annotations
@@ -15,11 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import delivery, geography, model, payments, quality, retention, revenue, rfm, sellers
-from marketlens.plans.store import read_version, write_version
+from marketlens.plans.store import latest_version, read_version, write_version
 from marketlens.sources import raw
 from marketlens.sources.tables import SCHEMAS, Tables
 
 
+def shared_facts(t: Tables, base: str) -> DataFrame:
+    """Write the fact table once, partitioned by month, and return it read back.
+
+    Analyses of a job read this table instead of rebuilding the joins; the
+    write cuts the lineage, survives lost executors, and lets month-range
+    reports prune whole partitions.
+    """
+    spark = t.orders.sparkSession
+    facts = model.order_facts(t)
+    path = write_version(facts.repartition("month"), base, partition_by=["month"])
+    return read_version(spark, path, facts.schema).select(*model.FACT_COLUMNS)
+
+
 def require_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> None:
     """Fail with one clear error naming every missing input table."""
     jvm = spark.sparkContext._jvm
@@ -117,31 +131,28 @@ GROWTH_TABLES = (
 def growth_report(t: Tables, out_base: str, fmt: str = "parquet") -> DataFrame:
     """Build facts once, write the tables behind the five charts, return headline findings.
 
-    The findings are read from the small written tables, so the returned
-    DataFrame does not recompute the fact table.
+    The fact table is written once (see ``shared_facts``) and every chart
+    table reads it; the findings are read from the small written tables, so
+    the returned DataFrame does not recompute anything large.
     """
     spark = t.orders.sparkSession
-    facts = model.order_facts(t).persist()
-    try:
-        facts.count()  # fill the cache once before concurrent jobs read it
-        counts = retention.customer_order_counts(t)
-        perf = sellers.seller_performance(facts)
-        satisfaction = delivery.delivery_satisfaction(facts)
-        metrics = rfm.rfm_metrics(facts)
-        tables = {
-            "revenue_trend": lambda: revenue.revenue_trend(facts),
-            "repeat_rate": lambda: retention.repeat_rate(counts),
-            "order_frequency_head": lambda: retention.order_frequency_head(retention.order_frequency(counts)),
-            "delivery_satisfaction": lambda: satisfaction,
-            "state_satisfaction_flags": lambda: geography.state_satisfaction_flags(facts),
-            "rfm_segment_summary": lambda: rfm.rfm_segment_summary(rfm.rfm_segments(rfm.rfm_scores(metrics))),
-            "revenue_at_risk_quantile": lambda: sellers.revenue_at_risk_quantile(perf),
-            "delivered_installment_split": lambda: payments.delivered_installment_split(t.orders, t.payments),
-        }
-        done = write_all(tables, out_base, fmt, coalesce=True)
-        written = {name: read_version(spark, path, df.schema, fmt) for name, (path, df) in done.items()}
-    finally:
-        facts.unpersist()
+    facts = shared_facts(t, f"{out_base.rstrip('/')}/order_facts")
+    counts = retention.customer_order_counts(t)
+    perf = sellers.seller_performance(facts)
+    satisfaction = delivery.delivery_satisfaction(facts)
+    metrics = rfm.rfm_metrics(facts)
+    tables = {
+        "revenue_trend": lambda: revenue.revenue_trend(facts),
+        "repeat_rate": lambda: retention.repeat_rate(counts),
+        "order_frequency_head": lambda: retention.order_frequency_head(retention.order_frequency(counts)),
+        "delivery_satisfaction": lambda: satisfaction,
+        "state_satisfaction_flags": lambda: geography.state_satisfaction_flags(facts),
+        "rfm_segment_summary": lambda: rfm.rfm_segment_summary(rfm.rfm_segments(rfm.rfm_scores(metrics))),
+        "revenue_at_risk_quantile": lambda: sellers.revenue_at_risk_quantile(perf),
+        "delivered_installment_split": lambda: payments.delivered_installment_split(t.orders, t.payments),
+    }
+    done = write_all(tables, out_base, fmt, coalesce=True)
+    written = {name: read_version(spark, path, df.schema, fmt) for name, (path, df) in done.items()}
     return growth_findings(written)
 
 
@@ -256,13 +267,11 @@ def analysis_suite(t: Tables, out_base: str) -> DataFrame:
     rows_written) counted from the written tables.
     """
     spark = t.orders.sparkSession
-    facts = model.order_facts(t).persist()
+    facts = shared_facts(t, f"{out_base.rstrip('/')}/order_facts")
     queries = suite_queries()
-    try:
-        facts.count()  # fill the cache once before concurrent jobs read it
-        done = write_all({name: (lambda fn=fn: fn(t, facts)) for name, fn in queries.items()}, out_base)
-    finally:
-        facts.unpersist()
+    done = write_all({name: (lambda fn=fn: fn(t, facts)) for name, fn in queries.items()
+                      if name != "order_facts"}, out_base)
+    done["order_facts"] = (latest_version(spark, f"{out_base.rstrip('/')}/order_facts"), facts)
     parts = [
         spark.read.schema(df.schema).parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
         .select(F.lit(name).alias("query_name"), "rows_written")
