@@ -3,7 +3,7 @@
 The fact table has one row per item line of each delivered order (an order
 without lines keeps one row with NULL line fields), enriched with the buyer,
 product category, first review score and seller state.  Most analyses start
-from it, so jobs that run several of them persist it once.
+from it, so jobs that run several of them write it once and read it back.
 
 Scale notes: the order-keyed inputs (lines, first reviews) are joined after
 the customer join, so lines, reviews and orders meet in one exchange on
