@@ -37,17 +37,15 @@ def approx_distinct_buyers_by_month(t: Tables, rsd: float = DISTINCT_RSD) -> Dat
 def approx_seller_score_cutoff(performance: DataFrame, q: float = 0.10,
                                accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Sketch-based ``q`` quantile of seller mean scores and the exact revenue at or below it."""
-    cutoff = performance.agg(F.percentile_approx("avg_score", q, accuracy).alias("score_cutoff"))
-    flagged = performance.crossJoin(cutoff).withColumn(
-        "_bad", F.coalesce(F.col("avg_score") <= F.col("score_cutoff"), F.lit(False))
-    )
-    agg = flagged.agg(
-        F.count_if("_bad").cast("long").alias("bad_seller_count"),
-        F.coalesce(F.sum(F.when(F.col("_bad"), F.col("revenue"))), F.lit(0.0)).alias("revenue_at_risk"),
+    cutoff = performance.agg(F.percentile_approx("avg_score", q, accuracy)).scalar()
+    bad = F.coalesce(F.col("avg_score") <= cutoff, F.lit(False))
+    agg = performance.agg(
+        F.count_if(bad).cast("long").alias("bad_seller_count"),
+        F.coalesce(F.sum(F.when(bad, F.col("revenue"))), F.lit(0.0)).alias("revenue_at_risk"),
         F.sum("revenue").alias("_all"),
     )
-    return cutoff.crossJoin(agg).select(
-        "score_cutoff", "bad_seller_count", "revenue_at_risk",
+    return agg.select(
+        cutoff.alias("score_cutoff"), "bad_seller_count", "revenue_at_risk",
         F.try_divide(F.col("revenue_at_risk") * F.lit(100.0), F.col("_all")).alias("pct_of_total_revenue"),
     )
 
@@ -69,22 +67,24 @@ def approx_rfm_scores(metrics: DataFrame, bins: int = rfm.BINS,
     express, so it keeps the exact distributed ranking.
     """
     levels = [i / bins for i in range(1, bins)]
-    edges = metrics.agg(
-        F.percentile_approx("recency", levels, accuracy).alias("_redges"),
-        F.percentile_approx("monetary", levels, accuracy).alias("_medges"),
-    )
+    # one pass over the metrics builds both sketches; the cut points are a
+    # scalar subquery of 2 * (bins - 1) values substituted into every row
+    edges = metrics.agg(F.struct(
+        F.percentile_approx("recency", levels, accuracy).alias("r"),
+        F.percentile_approx("monetary", levels, accuracy).alias("m"),
+    )).scalar()
     people = metrics.select(F.struct("frequency", "customer_unique_id").alias("_fkey"))
     f_scores = value_ranks(people, "_fkey").select(
         F.col("_fkey").getField("customer_unique_id").alias("customer_unique_id"),
         quantile_bin("rank", "n", bins).alias("f_score"),
     )
-    scored = metrics.crossJoin(F.broadcast(edges)).join(f_scores, "customer_unique_id", "left")
-    r_bin = F.when(F.col("recency").isNotNull(), _approx_bin(F.col("recency"), F.col("_redges"), bins))
+    scored = metrics.join(f_scores, "customer_unique_id", "left")
+    r_bin = F.when(F.col("recency").isNotNull(), _approx_bin(F.col("recency"), edges.getField("r"), bins))
     out = scored.select(
         "customer_unique_id", "recency", "frequency", "monetary",
         (F.lit(bins + 1) - r_bin).cast("int").alias("r_score"),
         "f_score",
-        _approx_bin(F.col("monetary"), F.col("_medges"), bins).alias("m_score"),
+        _approx_bin(F.col("monetary"), edges.getField("m"), bins).alias("m_score"),
     )
     return out.withColumn("segment", rfm.segment_of())
 

@@ -69,10 +69,10 @@ def state_performance(facts: DataFrame, n: int = 10) -> DataFrame:
 
 def state_satisfaction_flags(facts: DataFrame, n: int = 10, margin: float = FLAG_MARGIN) -> DataFrame:
     """Top states flagged when their mean score is more than ``margin`` below the national mean."""
-    national = facts.agg(F.avg("review_score").alias("national_avg"))
-    top = state_performance(facts, n)
+    national = facts.agg(F.avg("review_score")).scalar()
+    top = state_performance(facts, n).withColumn("national_avg", national)
     below = F.coalesce(F.col("avg_score") < F.col("national_avg") - F.lit(margin), F.lit(False))
-    return top.crossJoin(national).withColumn("below_average", below)
+    return top.withColumn("below_average", below)
 
 
 STATE_REVENUE_SHARE_SQL = f"""

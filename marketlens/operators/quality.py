@@ -115,18 +115,21 @@ def timestamp_parse_audit(t: Tables) -> DataFrame:
 def orphan_key_audit(t: Tables) -> DataFrame:
     """Per relation: child rows with a key, and those whose key has no parent.
 
-    The parent keys are de-duplicated first and the child is left-anti
-    joined to them, so the join never multiplies child rows.
+    The parent keys are de-duplicated first and the child is left outer
+    joined to them, so the join never multiplies child rows and one pass
+    over the child counts both its keyed rows and its orphans.
     """
     frames = t.by_name()
     parts = []
     for child, ccol, parent, pcol in RELATIONS:
         keys = frames[child].select(F.col(ccol).alias("k")).where(F.col("k").isNotNull())
-        parents = frames[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull()).distinct()
-        orphans = keys.join(parents, "k", "left_anti").agg(F.count(F.lit(1)).alias("orphan_rows"))
-        total = keys.agg(F.count(F.lit(1)).alias("child_rows"))
-        parts.append(total.crossJoin(orphans).select(
-            F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("relation"), "child_rows", "orphan_rows"
+        parents = (frames[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull())
+                   .distinct().withColumn("_found", F.lit(True)))
+        joined = keys.join(parents, "k", "left")
+        parts.append(joined.agg(
+            F.lit(f"{child}.{ccol}->{parent}.{pcol}").alias("relation"),
+            F.count(F.lit(1)).alias("child_rows"),
+            F.count_if(F.col("_found").isNull()).cast("long").alias("orphan_rows"),
         ))
     return reduce(DataFrame.unionByName, parts)
 
@@ -137,8 +140,8 @@ def duplicate_row_audit(t: Tables) -> DataFrame:
     for name, df in t.by_name().items():
         key = df.columns[0]
         counts = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(key).alias("_keys"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-        parts.append(counts.crossJoin(distinct).select(
+        distinct = df.distinct().agg(F.count(F.lit(1))).scalar()
+        parts.append(counts.withColumn("distinct_rows", distinct).select(
             F.lit(name).alias("table_name"), "rows", "distinct_rows",
             (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
             (F.col("rows") - F.col("_keys")).alias("duplicate_keys"),

@@ -13,7 +13,7 @@ of all lines, which partial (map-side) aggregation absorbs before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import oracle_sql as osql
@@ -90,44 +90,46 @@ def revenue_at_risk_threshold(t: Tables, max_score: str = RISK_SCORE_THRESHOLD)
     lines = delivered_orders(t.orders).select("order_id").join(
         t.items.select("order_id", "price", "freight_value"), "order_id"
     )
-    total = lines.agg(F.sum(line_value()).alias("_total"))
-    return risk.crossJoin(total).select(
+    total = lines.agg(F.sum(line_value())).scalar()
+    return risk.select(
         "bad_seller_count",
         round_money("_risk").alias("revenue_at_risk"),
-        round_ratio(money_cents("_risk") * F.lit(100), money_cents("_total")).alias("pct_of_total_revenue"),
+        round_ratio(money_cents("_risk") * F.lit(100), money_cents(total)).alias("pct_of_total_revenue"),
     )
 
 
-def score_cutoff(performance: DataFrame, q: float = RISK_QUANTILE) -> DataFrame:
-    """One row ``score_cutoff``: interpolated ``q`` quantile of non-NULL seller mean scores."""
-    return exact_quantile(performance, "avg_score", q).select(F.col("quantile").alias("score_cutoff"))
+def score_cutoff(performance: DataFrame, q: float = RISK_QUANTILE) -> Column:
+    """Interpolated ``q`` quantile of non-NULL seller mean scores, as a scalar subquery.
+
+    The value is computed once per query and substituted into every row
+    that uses it, so no join is needed to attach it.
+    """
+    return exact_quantile(performance, "avg_score", q).select("quantile").scalar()
 
 
 def revenue_at_risk_quantile(performance: DataFrame, q: float = RISK_QUANTILE) -> DataFrame:
-    """Revenue through sellers at or below the ``q`` quantile of seller mean score."""
+    """Revenue through sellers at or below the ``q`` quantile of seller mean score.
+
+    A global aggregate always yields one row, so the cutoff is reported even
+    when no seller has a score.
+    """
     cutoff = score_cutoff(performance, q)
-    flagged = performance.crossJoin(cutoff).withColumn(
-        "_bad", F.coalesce(F.col("avg_score") <= F.col("score_cutoff"), F.lit(False))
-    )
-    agg = flagged.agg(
+    bad = F.coalesce(F.col("avg_score") <= cutoff, F.lit(False))
+    agg = performance.agg(
         F.count(F.lit(1)).alias("total_sellers"),
-        F.max("score_cutoff").alias("score_cutoff"),
-        F.count_if("_bad").cast("long").alias("bad_seller_count"),
-        F.coalesce(F.sum(F.when(F.col("_bad"), F.col("revenue"))), F.lit(0.0)).alias("revenue_at_risk"),
+        F.count_if(bad).cast("long").alias("bad_seller_count"),
+        F.coalesce(F.sum(F.when(bad, F.col("revenue"))), F.lit(0.0)).alias("revenue_at_risk"),
         F.sum("revenue").alias("_all"),
     )
-    # the cutoff row must survive an empty seller table
-    agg = cutoff.crossJoin(agg.drop("score_cutoff"))
     return agg.select(
-        "total_sellers", "score_cutoff", "bad_seller_count", "revenue_at_risk",
+        "total_sellers", cutoff.alias("score_cutoff"), "bad_seller_count", "revenue_at_risk",
         F.try_divide(F.col("revenue_at_risk") * F.lit(100.0), F.col("_all")).alias("pct_of_total_revenue"),
     )
 
 
 def low_rated_sellers(performance: DataFrame, sellers: DataFrame, q: float = RISK_QUANTILE) -> DataFrame:
     """Sellers at or below the score cutoff, with their state, for follow-up."""
-    cutoff = score_cutoff(performance, q)
-    bad = performance.crossJoin(cutoff).where(F.col("avg_score") <= F.col("score_cutoff"))
+    bad = performance.where(F.col("avg_score") <= score_cutoff(performance, q))
     return bad.join(sellers.select("seller_id", "seller_state"), "seller_id", "left").select(
         "seller_id", "seller_state", "revenue", "orders", "avg_score", "avg_days_late"
     )

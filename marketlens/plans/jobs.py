@@ -20,13 +20,14 @@ def write_order_facts(t: Tables, out_base: str) -> DataFrame:
     """Write the fact table partitioned by purchase month; return it read back.
 
     Partitioning by month lets later month-range reports prune whole folders.
-    Rows are clustered by month before the write so each task writes few
-    files per month.
+    Rows are rebalanced by month before the write so each task writes few
+    files per month; adaptive execution splits a month that holds a large
+    share of all rows into several tasks instead of one.
     """
     spark = t.orders.sparkSession
     facts = model.order_facts(t)
     schema = facts.schema
-    path = write_version(facts.repartition("month"), out_base, partition_by=["month"])
+    path = write_version(facts.hint("rebalance", "month"), out_base, partition_by=["month"])
     return read_version(spark, path, schema).select(*model.FACT_COLUMNS)
 
 
@@ -35,7 +36,7 @@ def write_low_rated_sellers(t: Tables, out_base: str) -> DataFrame:
     spark = t.orders.sparkSession
     perf = sellers.seller_performance(model.order_facts(t))
     table = sellers.low_rated_sellers(perf, t.sellers)
-    path = write_version(table.coalesce(1), out_base)
+    path = write_version(table.repartition(1), out_base)
     return read_version(spark, path, table.schema)
 
 
@@ -52,9 +53,9 @@ def rfm_segmentation(t: Tables, out_base: str) -> DataFrame:
         "order_id", "customer_unique_id", "order_purchase_timestamp", "order_value"
     ).checkpoint(eager=True)
     snap = rfm.snapshot_of(facts)
-    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(facts, snap))).crossJoin(snap)
+    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(facts, snap))).withColumn("snapshot", snap)
     people_path = write_version(segments, f"{out_base.rstrip('/')}/people")
     people = read_version(spark, people_path, segments.schema)
     summary = rfm.rfm_segment_summary(people)
-    write_version(summary.coalesce(1), f"{out_base.rstrip('/')}/summary")
+    write_version(summary.repartition(1), f"{out_base.rstrip('/')}/summary")
     return people

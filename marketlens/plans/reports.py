@@ -30,7 +30,7 @@ def shared_facts(t: Tables, base: str) -> DataFrame:
     """
     spark = t.orders.sparkSession
     facts = model.order_facts(t)
-    path = write_version(facts.repartition("month"), base, partition_by=["month"])
+    path = write_version(facts.hint("rebalance", "month"), base, partition_by=["month"])
     return read_version(spark, path, facts.schema).select(*model.FACT_COLUMNS)
 
 
@@ -76,7 +76,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, out_base: str) -> Da
     require_tables(spark, data_dir)
     from marketlens.sources.tables import read_tables
     report = data_quality_checks(read_tables(spark, data_dir))
-    path = write_version(report.coalesce(1), out_base)
+    path = write_version(report.repartition(1), out_base)
     return read_version(spark, path, report.schema)
 
 
@@ -92,11 +92,11 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_base: str, fmt: str
         src = raw.read_raw(spark, f"{data_dir.rstrip('/')}/{name}{suffix}", name, fmt)
         path = write_version(raw.typed(src, name), f"{out_base.rstrip('/')}/{name}")
         written = spark.read.parquet(path)
-        parts.append(
-            src.agg(F.count(F.lit(1)).alias("rows_read"))
-            .crossJoin(written.agg(F.count(F.lit(1)).alias("rows_written")))
-            .select(F.lit(name).alias("table_name"), "rows_read", "rows_written")
-        )
+        parts.append(src.agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("rows_read"),
+            written.agg(F.count(F.lit(1))).scalar().alias("rows_written"),
+        ))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -105,16 +105,18 @@ WRITERS = 4
 
 
 def write_all(tables: dict[str, Callable[[], DataFrame]], out_base: str, fmt: str = "parquet",
-              coalesce: bool = False) -> dict[str, tuple[str, DataFrame]]:
+              single_file: bool = False) -> dict[str, tuple[str, DataFrame]]:
     """Build and write each table as its own Spark job, several at a time.
 
     Small result tables leave most executor slots idle, so their jobs are
     submitted concurrently.  Any failure is re-raised and fails the caller.
-    Returns name -> (version path, the DataFrame that was written).
+    ``single_file`` shuffles each finished (small) table into one partition
+    before the write; unlike ``coalesce(1)`` this keeps the stages that
+    compute the table fully parallel.  Returns name -> (version path, the DataFrame that was written).
     """
     def one(name: str) -> tuple[str, tuple[str, DataFrame]]:
         df = tables[name]()
-        out = df.coalesce(1) if coalesce else df
+        out = df.repartition(1) if single_file else df
         return name, (write_version(out, f"{out_base.rstrip('/')}/{name}", fmt=fmt), df)
 
     with ThreadPoolExecutor(max_workers=WRITERS) as pool:
@@ -151,7 +153,7 @@ def growth_report(t: Tables, out_base: str, fmt: str = "parquet") -> DataFrame:
         "revenue_at_risk_quantile": lambda: sellers.revenue_at_risk_quantile(perf),
         "delivered_installment_split": lambda: payments.delivered_installment_split(t.orders, t.payments),
     }
-    done = write_all(tables, out_base, fmt, coalesce=True)
+    done = write_all(tables, out_base, fmt, single_file=True)
     written = {name: read_version(spark, path, df.schema, fmt) for name, (path, df) in done.items()}
     return growth_findings(written)
 

@@ -39,7 +39,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     The cluster names a shared folder in ``spark.checkpoint.dir``; written
     tables and checkpoints go below it so any executor can read them after
     another one is lost.  Only when the setting is absent (local runs and
-    tests) is a private folder created and registered as the checkpoint dir.
+    tests) is a private folder created and registered as the checkpoint dir;
+    a cluster session without the setting is an error, because a folder on
+    one machine is not visible to executors on the others.
     """
     base = _checkpoint_base(spark)
     return f"{base.rstrip('/')}/marketlens/{name}"
@@ -59,6 +61,11 @@ def _checkpoint_base(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; name a folder on shared storage "
+            "(for example on HDFS or an object store) that every executor can reach"
+        )
     local = tempfile.mkdtemp(prefix="marketlens-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or os.path.abspath(local)

@@ -69,7 +69,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def _versioned_sink(out_base: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.coalesce(1), out_base)
+        write_version(batch.repartition(1), out_base)
     return sink
 
 
@@ -169,7 +169,7 @@ def start_daily_orders(orders: DataFrame, totals: DataFrame, out_base: str, chec
                              F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"))
         old = read_latest(spark, out_base, fresh.schema)
         table = fresh if old is None else old.join(fresh.select("day"), "day", "left_anti").unionByName(fresh)
-        write_version(table.coalesce(1), out_base)
+        write_version(table.repartition(1), out_base)
 
     return (daily.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
