@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import oracle_sql as osql
 from marketlens.functions.expressions import line_value, money_cents, round_money, round_ratio
 from marketlens.operators.model import delivered_orders
+from marketlens.operators.sellers import review_totals
 from marketlens.sources.tables import Tables
 
 FLAG_MARGIN = 0.15
@@ -33,13 +34,14 @@ def state_revenue_share(t: Tables, n: int = 15) -> DataFrame:
     rows = (
         orders.join(t.customers.select("customer_id", "customer_state"), "customer_id")
         .join(t.items.select("order_id", "price", "freight_value"), "order_id")
-        .join(t.reviews.select("order_id", "review_score"), "order_id")
+        .join(review_totals(t.reviews), "order_id")
     )
+    # pair sums from per-order review totals (see ``review_totals``)
     agg = rows.groupBy("customer_state").agg(
         F.count_distinct("order_id").alias("total_orders"),
-        F.sum(line_value()).alias("_rev"),
-        F.sum("review_score").alias("_s"),
-        F.count("review_score").alias("_n"),
+        F.sum(line_value() * F.col("_r")).alias("_rev"),
+        F.sum("_s").alias("_s"),
+        F.sum("_sc").alias("_n"),
     )
     all_rev = F.sum("_rev").over(Window.partitionBy())
     shared = agg.withColumn("_all", all_rev)

@@ -9,6 +9,8 @@ mean scores, computed with the distributed ranking of ``ranking``.
 
 Seller aggregations shuffle on ``seller_id``; one seller holds about a tenth
 of all lines, which partial (map-side) aggregation absorbs before the shuffle.
+Line-by-review statistics never form the pairs: reviews are first reduced to
+per-order totals (``review_totals``) and each line is weighted by them.
 """
 
 from __future__ import annotations
@@ -33,7 +35,23 @@ RISK_SCORE_THRESHOLD = "3.20"
 RISK_QUANTILE = 0.10
 
 
-def _line_review_pairs(t: Tables, dated_only: bool) -> DataFrame:
+def review_totals(reviews: DataFrame) -> DataFrame:
+    """Per order: review rows ``_r``, their score sum ``_s`` and scored rows ``_sc``.
+
+    Statistics over every (item line, review) pair of an order follow from
+    these without forming the pairs: each line meets ``_r`` reviews, so it
+    adds ``value * _r`` to a pair sum of line values and ``_s`` / ``_sc`` to
+    the pair sums of scores.
+    """
+    return reviews.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_r"),
+        F.sum("review_score").alias("_s"),
+        F.count("review_score").alias("_sc"),
+    )
+
+
+def _reviewed_lines(t: Tables, dated_only: bool) -> DataFrame:
+    """Item lines of delivered orders that have reviews, with the order's review totals."""
     orders = delivered_orders(t.orders)
     if dated_only:
         orders = orders.where(F.col("order_delivered_customer_date").isNotNull())
@@ -42,20 +60,23 @@ def _line_review_pairs(t: Tables, dated_only: bool) -> DataFrame:
         seconds_between("order_estimated_delivery_date", "order_delivered_customer_date").alias("secs"),
     )
     items = t.items.select("order_id", "seller_id", "price", "freight_value")
-    reviews = t.reviews.select("order_id", "review_score")
-    return orders.join(items, "order_id").join(reviews, "order_id")
+    return orders.join(items, "order_id").join(review_totals(t.reviews), "order_id")
 
 
 def seller_scorecard(t: Tables) -> DataFrame:
-    """Per seller over item lines x reviews of delivered, dated orders (rounded)."""
-    pairs = _line_review_pairs(t, dated_only=True)
-    agg = pairs.groupBy("seller_id").agg(
+    """Per seller over item lines x reviews of delivered, dated orders (rounded).
+
+    The pair statistics are computed from per-order review totals, so an
+    order with many lines and many reviews costs one row per line.
+    """
+    lines = _reviewed_lines(t, dated_only=True)
+    agg = lines.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
-        F.sum(line_value()).alias("_rev"),
-        F.sum("review_score").alias("_s"),
-        F.count("review_score").alias("_n"),
-        F.sum("secs").alias("_secs"),
-        F.count("secs").alias("_dn"),
+        F.sum(line_value() * F.col("_r")).alias("_rev"),
+        F.sum("_s").alias("_s"),
+        F.sum("_sc").alias("_n"),
+        F.sum(F.col("secs") * F.col("_r")).alias("_secs"),
+        F.sum(F.when(F.col("secs").isNotNull(), F.col("_r"))).alias("_dn"),
     )
     return agg.select(
         "seller_id", "total_orders",
@@ -77,10 +98,10 @@ def seller_performance(facts: DataFrame) -> DataFrame:
 
 def revenue_at_risk_threshold(t: Tables, max_score: str = RISK_SCORE_THRESHOLD) -> DataFrame:
     """Sellers whose rounded mean score is at most ``max_score`` and their revenue share."""
-    pairs = _line_review_pairs(t, dated_only=False)
-    per_seller = pairs.groupBy("seller_id").agg(
-        F.round(F.sum(line_value()), 2).alias("revenue"),
-        round_ratio(F.sum("review_score"), F.count("review_score")).alias("score"),
+    lines = _reviewed_lines(t, dated_only=False)
+    per_seller = lines.groupBy("seller_id").agg(
+        F.round(F.sum(line_value() * F.col("_r")), 2).alias("revenue"),
+        round_ratio(F.sum("_s"), F.sum("_sc")).alias("score"),
     )
     bad = per_seller.where(F.col("score") <= F.lit(float(max_score)))
     risk = bad.agg(
