@@ -188,3 +188,41 @@ def test_csv_binds_by_name_and_keeps_quoted_newlines(spark, tmp_path):
     assert len(rows) == 2
     assert rows["r1"].review_comment_message == "good\nvery good"
     assert rows["r2"].review_answer_timestamp is None and rows["r1"].line_no == 1
+
+
+def test_hot_order_of_line_copies_matches_brute_force_pairs(spark):
+    # made-up rows: order o1 carries a third of all lines as exact copies and three reviews
+    items = [("o1", 1, "p1", "s1", EST, D("10.00"), D("1.00"))] * 30
+    items += [(f"o{i}", 1, "p2", "s2", EST, D("5.00"), D("0.50")) for i in range(2, 62)]
+    items += [("o1", 2, "p2", "s2", EST, None, D("0.50"))]
+    orders = [order(f"o{i}", f"c{i}") for i in range(1, 62)] + [order("o99", "c99")]
+    reviews = [("r1", "o1", 5, None, None, EST, EST, 1), ("r2", "o1", 1, None, None, EST, EST, 2),
+               ("r3", "o1", None, None, None, EST, EST, 3)]
+    reviews += [(f"r{i}", f"o{i}", 4, None, None, EST, EST, 10 + i) for i in range(2, 62, 2)]
+    t = tables(spark, orders=orders, items=items, reviews=reviews,
+               customers=[(f"c{i}", f"u{i}", "01000", "town", "AA") for i in (1, 2, 99)])
+
+    facts = model.order_facts(t)
+    assert facts.count() == len(items) + 1  # every line copy kept, the bare order o99 once
+    assert facts.where(F.col("order_id") == "o99").where(F.col("product_id").isNull()).count() == 1
+
+    # brute force over every (line, review) pair of each order
+    by_order = {}
+    for r in reviews:
+        by_order.setdefault(r[1], []).append(r[2])
+    want = {}
+    for oid, _, _, seller, _, price, freight in items:
+        for score in by_order.get(oid, []):
+            w = want.setdefault(seller, {"orders": set(), "rev": D(0), "s": 0, "n": 0})
+            w["orders"].add(oid)
+            if price is not None and freight is not None:
+                w["rev"] += price + freight
+            if score is not None:
+                w["s"] += score
+                w["n"] += 1
+    got = {r.seller_id: r for r in sellers.seller_scorecard(t).collect()}
+    assert set(got) == set(want)
+    for seller, w in want.items():
+        assert got[seller].total_orders == len(w["orders"])
+        assert got[seller].total_revenue == pytest.approx(float(w["rev"]))
+        assert got[seller].avg_review_score == pytest.approx(round(w["s"] / w["n"], 2))
