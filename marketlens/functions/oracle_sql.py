@@ -1,4 +1,4 @@
-"""Fragments for the DuckDB reference queries kept beside each operator.
+"""Fragments for the DuckDB statements of expected results kept beside each operator.
 
 Each operator module states, as a SQL constant, what it computes over the raw
 tables registered as views under their storage names.  Tests run that SQL in
