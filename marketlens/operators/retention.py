@@ -82,9 +82,9 @@ def monthly_cohort_retention(t: Tables) -> DataFrame:
     rows = rows.withColumn(
         "month_offset", (_month_index(F.col("month")) - _month_index(F.col("cohort_month"))).cast("int")
     )
-    cells = rows.groupBy("cohort_month", "month_offset").agg(
-        F.count_distinct("customer_unique_id").alias("customers")
-    )
+    # (person, month) rows are distinct and a person has one cohort, so each
+    # person adds one row to a (cohort, offset) cell: a plain count is exact
+    cells = rows.groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("customers"))
     size = F.max(F.when(F.col("month_offset") == 0, F.col("customers"))).over(
         Window.partitionBy("cohort_month")
     )
