@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import oracle_sql as osql
-from marketlens.functions.expressions import line_value, mean_money, month_of, round_money
+from marketlens.functions.expressions import line_value, mean_money, money_cents, month_of, round_money, round_ratio
 from marketlens.operators.model import delivered_orders
 from marketlens.sources.tables import Tables
 
@@ -118,6 +118,31 @@ def monthly_revenue_by_state(facts: DataFrame) -> DataFrame:
     )
 
 
+def freight_share_by_state(facts: DataFrame) -> DataFrame:
+    """Freight against item value per (month, customer state) of delivered lines.
+
+    Freight that is large next to what was bought is one suspected reason
+    why people in distant states rarely buy again.  Lines missing price or
+    freight are left out; the share is exact cents rounded half away from
+    zero, NULL when the item value is 0.  Partial aggregation absorbs a state
+    that holds a large share of all lines before the shuffle.
+    """
+    lines = facts.where(
+        F.col("month").isNotNull() & F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    )
+    agg = lines.groupBy("month", "customer_state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("price").alias("_items"),
+        F.sum("freight_value").alias("_freight"),
+    )
+    return agg.select(
+        "month", "customer_state", "lines",
+        round_money("_items").alias("item_value"),
+        round_money("_freight").alias("freight"),
+        round_ratio(money_cents("_freight") * F.lit(100), money_cents("_items")).alias("freight_share_pct"),
+    )
+
+
 _LINES_SQL = f"""
 SELECT o.order_id, o.order_purchase_timestamp, i.product_id, i.price, i.freight_value,
        i.price + i.freight_value AS value
@@ -162,3 +187,13 @@ SELECT month, customer_state, CAST(coalesce(sum(order_value), 0) AS DOUBLE) AS r
        count(DISTINCT order_id) AS orders
 FROM ({osql.FACTS}) WHERE month IS NOT NULL GROUP BY 1, 2
 """
+
+FREIGHT_SHARE_BY_STATE_SQL = f"""
+SELECT month, customer_state, count(*) AS lines,
+       CAST(round(sum(price), 2) AS DOUBLE) AS item_value,
+       CAST(round(sum(freight_value), 2) AS DOUBLE) AS freight,
+       {osql.round_ratio(osql.cents('sum(freight_value)') + ' * 100', osql.cents('sum(price)'))} AS freight_share_pct
+FROM ({osql.FACTS})
+WHERE month IS NOT NULL AND price IS NOT NULL AND freight_value IS NOT NULL
+GROUP BY 1, 2
+"""

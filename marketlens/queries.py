@@ -89,6 +89,11 @@ def monthly_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_revenue_by_state(model.order_facts(t, with_dimensions=False))
 
 
+def freight_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return revenue.freight_share_by_state(model.order_facts(t, with_dimensions=False))
+
+
 # --- retention -------------------------------------------------------------
 
 def customer_order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
