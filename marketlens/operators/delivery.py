@@ -256,6 +256,43 @@ def seller_state_delivery_delay(facts: DataFrame) -> DataFrame:
     )
 
 
+OUTLIER_MIN_LINES = 10
+OUTLIER_EXCESS = 0.20
+
+
+def seller_delivery_outliers(facts: DataFrame, min_lines: int = OUTLIER_MIN_LINES,
+                             excess: float = OUTLIER_EXCESS) -> DataFrame:
+    """Sellers whose late share is far above their state's, with revenue, for follow-up.
+
+    Over delivered lines with a lateness, a seller is listed when it has at
+    least ``min_lines`` such lines and its late share exceeds the share of
+    all lines shipped from its state by at least ``excess``.  Sellers are
+    aggregated first; the state shares come from those per-seller rows (one
+    row per state), so the join back moves one row per seller.
+    """
+    rows = facts.where(
+        F.col("product_id").isNotNull() & F.col("days_late").isNotNull() & F.col("seller_id").isNotNull()
+    )
+    per_seller = rows.groupBy("seller_id", "seller_state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("days_late") > 0).alias("_late"),
+        F.coalesce(F.sum("order_value"), F.lit(0)).cast("double").alias("revenue"),
+    )
+    per_state = per_seller.groupBy("seller_state").agg(
+        (F.sum("_late") / F.sum("lines")).alias("state_late_share")
+    )
+    joined = per_seller.join(per_state, per_seller["seller_state"].eqNullSafe(per_state["seller_state"])).drop(
+        per_state["seller_state"]
+    )
+    late_share = F.col("_late") / F.col("lines")
+    return joined.where(
+        (F.col("lines") >= F.lit(min_lines)) & (late_share - F.col("state_late_share") >= F.lit(excess))
+    ).select(
+        "seller_id", "seller_state", "lines", late_share.alias("late_share"), "state_late_share",
+        (late_share - F.col("state_late_share")).alias("excess_late_share"), "revenue",
+    )
+
+
 CATEGORY_REVIEW_SCORES_SQL = f"""
 SELECT product_category_name, count(*) AS lines, count(DISTINCT order_id) AS orders,
        avg(review_score) AS avg_score,
@@ -269,3 +306,16 @@ SELECT seller_state, count(*) AS lines, avg(days_late) AS avg_days_late,
        count(*) FILTER (WHERE days_late > 0) / count(*) AS late_share, avg(review_score) AS avg_score
 FROM ({osql.FACTS}) WHERE product_id IS NOT NULL AND days_late IS NOT NULL GROUP BY 1
 """
+
+SELLER_DELIVERY_OUTLIERS_SQL = f"""
+WITH s AS (
+  SELECT seller_id, seller_state, count(*) AS lines, count(*) FILTER (WHERE days_late > 0) AS late,
+         CAST(coalesce(sum(order_value), 0) AS DOUBLE) AS revenue
+  FROM ({osql.FACTS}) WHERE product_id IS NOT NULL AND days_late IS NOT NULL AND seller_id IS NOT NULL
+  GROUP BY 1, 2),
+st AS (SELECT seller_state, sum(late) / sum(lines) AS state_late_share FROM s GROUP BY 1)
+SELECT s.seller_id, s.seller_state, s.lines, s.late / s.lines AS late_share, st.state_late_share,
+       s.late / s.lines - st.state_late_share AS excess_late_share, s.revenue
+FROM s JOIN st ON s.seller_state IS NOT DISTINCT FROM st.seller_state
+WHERE s.lines >= {OUTLIER_MIN_LINES} AND s.late / s.lines - st.state_late_share >= {OUTLIER_EXCESS}
+"""

@@ -345,3 +345,7 @@ def category_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_state_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.seller_state_delivery_delay(_facts(spark, data_dir))
+
+
+def seller_delivery_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.seller_delivery_outliers(_facts(spark, data_dir))
