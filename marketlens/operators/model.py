@@ -9,8 +9,9 @@ Scale notes: lines are attached by an inner join, whose partitions adaptive
 execution can split when one order (or one group of repeated line copies)
 holds a large share of all lines; orders without lines are found with an
 anti join against the de-duplicated line keys, which collapse map-side, and
-added back.  First reviews are aggregated to one row per order before their
-join, so they never multiply lines.  Products and sellers are dimension joins left to adaptive
+added back.  First reviews are aggregated to one row per order and joined
+to the orders before the lines, so they never multiply lines and the fact
+rows are shuffled on ``order_id`` only once.  Products and sellers are dimension joins left to adaptive
 execution, which broadcasts them when their measured size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise splits skewed
 partitions of the sort-merge join (one seller holds about a tenth of all
@@ -86,13 +87,14 @@ def order_facts(t: Tables, with_dimensions: bool = True) -> DataFrame:
     )
     customers = t.customers.select("customer_id", "customer_unique_id", "customer_state")
     items = t.items.select("order_id", "product_id", "seller_id", "price", "freight_value")
-    base = orders.join(customers, "customer_id", "left")
+    # one row per order, already partitioned by order_id for both branches
+    base = orders.join(customers, "customer_id", "left").join(first_review(t.reviews), "order_id", "left")
     lines = base.join(items, "order_id")
     line_orders = items.select("order_id").distinct()
     bare = base.join(line_orders, "order_id", "left_anti").withColumns({
         c: F.lit(None).cast(items.schema[c].dataType) for c in items.columns if c != "order_id"
     })
-    facts = lines.unionByName(bare).join(first_review(t.reviews), "order_id", "left")
+    facts = lines.unionByName(bare)
     if with_dimensions:
         products = t.products.select("product_id", "product_category_name")
         sellers = t.sellers.select("seller_id", "seller_state")
