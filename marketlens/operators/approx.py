@@ -15,6 +15,7 @@ from marketlens.functions.expressions import line_value, month_of
 from marketlens.operators import rfm
 from marketlens.operators.model import delivered_orders
 from marketlens.operators.ranking import quantile_bin, value_ranks
+from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.tables import Tables
 
 # Relative standard deviation of the distinct-count sketch (1%: 5% error is 5 sigma).
@@ -50,12 +51,9 @@ def approx_seller_score_cutoff(performance: DataFrame, q: float = 0.10,
     )
 
 
-def _approx_bin(value: F.Column, edges: F.Column, bins: int) -> F.Column:
-    """1 + number of sketch cut points strictly below the value."""
-    count = F.lit(1)
-    for i in range(bins - 1):
-        count = count + F.when(value > edges.getItem(i), 1).otherwise(0)
-    return count.cast("int")
+def _approx_bin(value: F.Column, edges: F.Column) -> F.Column:
+    """1 + number of sketch cut points strictly below the value (1 for NULL)."""
+    return (F.size(F.filter(edges, lambda e: e < value)) + F.lit(1)).cast("int")
 
 
 def approx_rfm_scores(metrics: DataFrame, bins: int = rfm.BINS,
@@ -67,6 +65,9 @@ def approx_rfm_scores(metrics: DataFrame, bins: int = rfm.BINS,
     express, so it keeps the exact distributed ranking.
     """
     levels = [i / bins for i in range(1, bins)]
+    # the metrics feed the sketches, the F ranking and the final projection
+    ensure_checkpoint_dir(metrics.sparkSession)
+    metrics = metrics.checkpoint(eager=True)
     # one pass over the metrics builds both sketches; the cut points are a
     # scalar subquery of 2 * (bins - 1) values substituted into every row
     edges = metrics.agg(F.struct(
@@ -78,13 +79,14 @@ def approx_rfm_scores(metrics: DataFrame, bins: int = rfm.BINS,
         F.col("_fkey").getField("customer_unique_id").alias("customer_unique_id"),
         quantile_bin("rank", "n", bins).alias("f_score"),
     )
-    scored = metrics.join(f_scores, "customer_unique_id", "left")
-    r_bin = F.when(F.col("recency").isNotNull(), _approx_bin(F.col("recency"), edges.getField("r"), bins))
+    # the cut points enter the plan once, as a column read by both scores
+    scored = metrics.join(f_scores, "customer_unique_id", "left").withColumn("_edges", edges)
+    r_bin = F.when(F.col("recency").isNotNull(), _approx_bin(F.col("recency"), F.col("_edges.r")))
     out = scored.select(
         "customer_unique_id", "recency", "frequency", "monetary",
         (F.lit(bins + 1) - r_bin).cast("int").alias("r_score"),
         "f_score",
-        _approx_bin(F.col("monetary"), edges.getField("m"), bins).alias("m_score"),
+        _approx_bin(F.col("monetary"), F.col("_edges.m")).alias("m_score"),
     )
     return out.withColumn("segment", rfm.segment_of())
 
