@@ -70,11 +70,33 @@ def state_performance(facts: DataFrame, n: int = 10) -> DataFrame:
 
 
 def state_satisfaction_flags(facts: DataFrame, n: int = 10, margin: float = FLAG_MARGIN) -> DataFrame:
-    """Top states flagged when their mean score is more than ``margin`` below the national mean."""
-    national = facts.agg(F.avg("review_score")).scalar()
-    top = state_performance(facts, n).withColumn("national_avg", national)
+    """Top states flagged when their mean score is more than ``margin`` below the national mean.
+
+    The national mean covers every fact row, rows without a state included.
+    It is taken from the same per-state aggregate as the ranking (exact
+    integer score sums and counts, one row per state), so the fact rows are
+    read and shuffled once.
+    """
+    per_state = facts.groupBy("customer_state").agg(
+        F.coalesce(F.sum("order_value"), F.lit(0)).alias("_rev"),
+        F.count_distinct("order_id").alias("orders"),
+        F.avg("review_score").alias("avg_score"),
+        F.sum("review_score").alias("_s"),
+        F.count("review_score").alias("_n"),
+    )
+    everywhere = Window.partitionBy()
+    national = F.try_divide(F.sum("_s").over(everywhere).cast("double"), F.sum("_n").over(everywhere))
+    top = (
+        per_state.withColumn("national_avg", national)
+        .where(F.col("customer_state").isNotNull())
+        .orderBy(F.desc("_rev"), F.asc("customer_state"))
+        .limit(n)
+    )
     below = F.coalesce(F.col("avg_score") < F.col("national_avg") - F.lit(margin), F.lit(False))
-    return top.withColumn("below_average", below)
+    return top.select(
+        "customer_state", F.col("_rev").cast("double").alias("revenue"), "orders", "avg_score",
+        "national_avg", below.alias("below_average"),
+    )
 
 
 STATE_REVENUE_SHARE_SQL = f"""
