@@ -226,3 +226,17 @@ def test_hot_order_of_line_copies_matches_brute_force_pairs(spark):
         assert got[seller].total_orders == len(w["orders"])
         assert got[seller].total_revenue == pytest.approx(float(w["rev"]))
         assert got[seller].avg_review_score == pytest.approx(round(w["s"] / w["n"], 2))
+
+
+def test_freight_share_zero_value_and_missing_price(spark):
+    # made-up rows: state AA has two priced lines, BB only a free item and a line without a price
+    t = tables(
+        spark,
+        orders=[order("o1", "c1"), order("o2", "c2")],
+        customers=[("c1", "u1", "01000", "town", "AA"), ("c2", "u2", "02000", "city", "BB")],
+        items=[("o1", 1, "p1", "s1", EST, D("10.00"), D("1.25")), ("o1", 2, "p1", "s1", EST, D("30.00"), D("3.75")),
+               ("o2", 1, "p2", "s1", EST, D("0.00"), D("5.00")), ("o2", 2, "p2", "s1", EST, None, D("9.00"))],
+    )
+    got = {r.customer_state: r for r in revenue.freight_share_by_state(model.order_facts(t)).collect()}
+    assert (got["AA"].lines, got["AA"].item_value, got["AA"].freight, got["AA"].freight_share_pct) == (2, 40.0, 5.0, 12.5)
+    assert (got["BB"].lines, got["BB"].item_value, got["BB"].freight, got["BB"].freight_share_pct) == (1, 0.0, 5.0, None)
