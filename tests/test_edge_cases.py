@@ -240,3 +240,22 @@ def test_freight_share_zero_value_and_missing_price(spark):
     got = {r.customer_state: r for r in revenue.freight_share_by_state(model.order_facts(t)).collect()}
     assert (got["AA"].lines, got["AA"].item_value, got["AA"].freight, got["AA"].freight_share_pct) == (2, 40.0, 5.0, 12.5)
     assert (got["BB"].lines, got["BB"].item_value, got["BB"].freight, got["BB"].freight_share_pct) == (1, 0.0, 5.0, None)
+
+
+def test_seller_delivery_outliers_against_own_state(spark):
+    # made-up rows: in state AA seller s1 is always late and s2 never; s3 has no seller row (no state)
+    late = [order(f"l{i}", "c1", delivered=hours_after(48)) for i in range(10)]
+    prompt = [order(f"p{i}", "c1") for i in range(10)]
+    alone = [order(f"n{i}", "c1", delivered=hours_after(48)) for i in range(10)]
+    items = [(f"l{i}", 1, "p1", "s1", EST, D("10.00"), D("1.00")) for i in range(10)]
+    items += [(f"p{i}", 1, "p1", "s2", EST, D("10.00"), D("1.00")) for i in range(10)]
+    items += [(f"n{i}", 1, "p1", "s3", EST, D("10.00"), D("1.00")) for i in range(10)]
+    t = tables(spark, orders=late + prompt + alone, items=items,
+               sellers=[("s1", "01000", "town", "AA"), ("s2", "01000", "town", "AA")])
+    rows = delivery.seller_delivery_outliers(model.order_facts(t)).collect()
+    assert [(r.seller_id, r.seller_state, r.lines, r.late_share, r.state_late_share) for r in rows] == [
+        ("s1", "AA", 10, 1.0, 0.5)
+    ]
+    assert rows[0].revenue == pytest.approx(110.0)
+    # one line fewer than the minimum keeps s1 off the list
+    assert delivery.seller_delivery_outliers(model.order_facts(t), min_lines=11).count() == 0
