@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.storage import stored
-from marketlens.llm.tokens import WordHashes, window_hashes, words_of
+from marketlens.llm.tokens import BASE, WordHashes, window_hashes, words_of
 
 WINDOW = 20
 #: Words whose windows are compared at once while reading; bounds a reader's memory.
@@ -20,6 +20,7 @@ READ_WORDS = 1_000_000
 COUNTED_BYTES = 16 << 20
 
 CLAIMS = "part int, hashes binary, ids binary, checks binary, counts binary, starts binary"
+RECORDS = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("hashes", "ids", "checks", "counts", "starts"))])
 REPEATS = "id long, check long, starts binary"
 
 
@@ -81,8 +82,6 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _reader(width: int, parts: int):
-    schema = pa.schema([("part", pa.int32()), *((n, pa.binary()) for n in ("hashes", "ids", "checks", "counts", "starts"))])
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, texts, held = WordHashes(), {}, 0
         for batch in batches:
@@ -94,17 +93,17 @@ def _reader(width: int, parts: int):
                 held += len(words)
                 if held >= READ_WORDS:
                     for row in _claims(texts, width, parts):
-                        yield _batch([row], schema)
+                        yield _batch([row], RECORDS)
                     texts, held = {}, 0
         if texts:
             for row in _claims(texts, width, parts):
-                yield _batch([row], schema)
+                yield _batch([row], RECORDS)
 
     return read
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """Of all claims to the same window, each but the first by (doc_id, start)."""
+def _windows(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Hash, text and start of every window in a table of records, with the texts' ids and checksums."""
     rows = list(zip(*(table[c].to_pylist() for c in ("hashes", "ids", "checks", "counts", "starts"))))
     rows.sort(key=lambda r: not r[0])  # those without hashes are settled and come last
     hashes = np.concatenate([np.frombuffer(r[0], np.uint64) for r in rows])
@@ -115,34 +114,52 @@ def _repeats(table: pa.Table) -> pa.Table:
     first = np.cumsum(counts) - counts
     sums = np.cumsum(steps, dtype=np.int64)
     start = (sums - np.repeat(sums[first] - steps[first], counts)).astype(np.uint32)
-    del steps, sums
-    text = np.repeat(np.arange(len(ids), dtype=np.uint32), counts)
-
-    order = np.argsort(hashes).astype(np.uint32)
-    ordered = hashes[order]
-    same = ordered[1:] == ordered[:-1]
-    del ordered
-    shared = np.zeros(len(hashes), bool)
-    shared[1:] |= same
-    shared[:-1] |= same
-    opens = np.ones(len(hashes), bool)
-    opens[1:] = ~same
-    opens = np.flatnonzero(opens[shared])
-    order = order[shared]
-    removed = np.arange(len(hashes), len(start), dtype=np.uint32)
-    if len(order):
-        by_id = np.lexsort((checks, ids))
-        rank = np.zeros(len(ids), np.int64)
-        rank[by_id[1:]] = np.cumsum((np.diff(ids[by_id]) != 0) | (np.diff(checks[by_id]) != 0))
-        place = (rank[text[order]] << 32) | start[order]
-        lowest = np.repeat(np.minimum.reduceat(place, opens), np.diff(opens, append=len(order)))
-        removed = np.concatenate([order[place > lowest], removed])
-    removed.sort()
-    owner = text[removed]
-    bounds = np.flatnonzero(np.diff(owner, prepend=-1, append=-1)) if len(owner) else np.zeros(1, np.int64)
-    texts = owner[bounds[:-1]]
-    data = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(start[removed])])
-    return pa.table({"id": ids[texts], "check": checks[texts], "starts": data})
+    return hashes, np.repeat(np.arange(len(ids), dtype=np.uint32), counts), start, ids, checks
+
+
+def _repeats(parts: int):
+    def compare(table: pa.Table) -> pa.Table:
+        """Of all claims to the same window, each but the first by (doc_id, start), dealt out by text."""
+        hashes, text, start, ids, checks = _windows(table)
+        order = np.argsort(hashes).astype(np.uint32)
+        ordered = hashes[order]
+        same = ordered[1:] == ordered[:-1]
+        del ordered
+        shared = np.zeros(len(hashes), bool)
+        shared[1:] |= same
+        shared[:-1] |= same
+        opens = np.ones(len(hashes), bool)
+        opens[1:] = ~same
+        opens = np.flatnonzero(opens[shared])
+        order = order[shared]
+        removed = np.arange(len(hashes), len(start), dtype=np.uint32)
+        if len(order):
+            by_id = np.lexsort((checks, ids))
+            rank = np.zeros(len(ids), np.int64)
+            rank[by_id[1:]] = np.cumsum((np.diff(ids[by_id]) != 0) | (np.diff(checks[by_id]) != 0))
+            place = (rank[text[order]] << 32) | start[order]
+            lowest = np.repeat(np.minimum.reduceat(place, opens), np.diff(opens, append=len(order)))
+            removed = np.concatenate([order[place > lowest], removed])
+        home = ((ids.view(np.uint64) * np.uint64(BASE) >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+        removed.sort()
+        removed = removed[np.argsort(home[text[removed]], kind="stable")]
+        text, start = text[removed].astype(np.int64), start[removed].astype(np.int64)
+        bounds = np.flatnonzero(np.diff(home[text], prepend=-1, append=-1)) if len(text) else []
+        rows = [_row(int(home[text[a]]), hashes[:0], text[a:b], start[a:b], ids, checks) for a, b in zip(bounds[:-1], bounds[1:])]
+        return pa.Table.from_batches([_batch(rows, RECORDS)] if rows else [], RECORDS)
+
+    return compare
+
+
+def _by_text(table: pa.Table) -> pa.Table:
+    """One row per text with the starts of all windows to remove."""
+    _, text, start, ids, checks = _windows(table)
+    order = np.lexsort((checks[text], ids[text]))
+    text, start = text[order], start[order]
+    opens = np.flatnonzero((np.diff(ids[text], prepend=ids[text[0]] - 1) != 0) | (np.diff(checks[text], prepend=-1) != 0))
+    offsets = np.append(opens, len(text)).astype(np.int32) * 4
+    data = pa.Array.from_buffers(pa.binary(), len(opens), [None, pa.py_buffer(offsets), pa.py_buffer(start)])
+    return pa.table({"id": ids[text[opens]], "check": checks[text[opens]], "starts": data})
 
 
 def _without(width: int):
@@ -152,10 +169,9 @@ def _without(width: int):
         for text, found in zip(texts, starts):
             words = words_of(text.as_py())
             covered = np.zeros(len(words) + 1, np.int32)
-            for part in found.as_py() or ():
-                at = np.frombuffer(part, np.uint32)
-                np.add.at(covered, at, 1)
-                np.add.at(covered, at + width, -1)
+            at = np.frombuffer(found.as_py() or b"", np.uint32)
+            np.add.at(covered, at, 1)
+            np.add.at(covered, at + width, -1)
             inside = np.cumsum(covered)[:-1] > 0
             edges = np.flatnonzero(np.diff(inside, prepend=False, append=False)) if len(words) else np.empty(0, np.int64)
             spans.append(edges.reshape(-1, 2) - [0, 1])
@@ -190,7 +206,7 @@ def remove_repeats(documents: DataFrame, width: int = WINDOW) -> DataFrame:
     Readers hash all windows, settle those that repeat within their own group
     of texts, and send each remaining hash once, so a passage found everywhere
     reaches its counter once per group.  Counters answer with the starts to
-    remove, which go back to the texts.
+    remove, which are gathered by text.
     """
     lowest = -(1 << 63)
     identified = documents.select(
@@ -198,8 +214,8 @@ def remove_repeats(documents: DataFrame, width: int = WINDOW) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // COUNTED_BYTES
     claims = identified.select("id", "check", F.col("text").cast("binary").alias("text")).mapInArrow(_reader(width, parts), CLAIMS)
-    repeats = claims.groupBy("part").applyInArrow(_repeats, REPEATS).groupBy("id", "check").agg(F.collect_list("starts").alias("starts"))
-    repeats = stored(repeats, "repeats")
+    later = claims.groupBy("part").applyInArrow(_repeats(parts), CLAIMS)
+    repeats = stored(later.groupBy("part").applyInArrow(_by_text, REPEATS), "repeats")
     found = identified.join(repeats, ["id", "check"], "left").select(
         F.when(F.col("id") != lowest, F.col("id")).alias("doc_id"), _without(width)(F.col("text").cast("binary"), "starts").alias("r"))
     return found.select("doc_id", "r.*")
