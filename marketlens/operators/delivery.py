@@ -279,14 +279,17 @@ def seller_delivery_outliers(facts: DataFrame, min_lines: int = OUTLIER_MIN_LINE
         F.coalesce(F.sum("order_value"), F.lit(0)).cast("double").alias("revenue"),
     )
     per_state = per_seller.groupBy("seller_state").agg(
-        (F.sum("_late") / F.sum("lines")).alias("state_late_share")
-    )
+        F.sum("_late").alias("_state_late"), F.sum("lines").alias("_state_lines")
+    ).withColumn("state_late_share", F.col("_state_late") / F.col("_state_lines"))
     joined = per_seller.join(per_state, per_seller["seller_state"].eqNullSafe(per_state["seller_state"])).drop(
         per_state["seller_state"]
     )
     late_share = F.col("_late") / F.col("lines")
     return joined.where(
-        (F.col("lines") >= F.lit(min_lines)) & (late_share - F.col("state_late_share") >= F.lit(excess))
+        # In whole counts, so that a seller exactly on the bound is listed.
+        (F.col("lines") >= F.lit(min_lines))
+        & (F.lit(100) * (F.col("_late") * F.col("_state_lines") - F.col("_state_late") * F.col("lines"))
+           >= F.lit(round(100 * excess)) * F.col("lines") * F.col("_state_lines"))
     ).select(
         "seller_id", "seller_state", "lines", late_share.alias("late_share"), "state_late_share",
         (late_share - F.col("state_late_share")).alias("excess_late_share"), "revenue",
@@ -313,9 +316,9 @@ WITH s AS (
          CAST(coalesce(sum(order_value), 0) AS DOUBLE) AS revenue
   FROM ({osql.FACTS}) WHERE product_id IS NOT NULL AND days_late IS NOT NULL AND seller_id IS NOT NULL
   GROUP BY 1, 2),
-st AS (SELECT seller_state, sum(late) / sum(lines) AS state_late_share FROM s GROUP BY 1)
+st AS (SELECT seller_state, sum(late) AS state_late, sum(lines) AS state_lines, sum(late) / sum(lines) AS state_late_share FROM s GROUP BY 1)
 SELECT s.seller_id, s.seller_state, s.lines, s.late / s.lines AS late_share, st.state_late_share,
        s.late / s.lines - st.state_late_share AS excess_late_share, s.revenue
 FROM s JOIN st ON s.seller_state IS NOT DISTINCT FROM st.seller_state
-WHERE s.lines >= {OUTLIER_MIN_LINES} AND s.late / s.lines - st.state_late_share >= {OUTLIER_EXCESS}
+WHERE s.lines >= {OUTLIER_MIN_LINES} AND 100 * (s.late * st.state_lines - st.state_late * s.lines) >= {round(100 * OUTLIER_EXCESS)} * s.lines * st.state_lines
 """

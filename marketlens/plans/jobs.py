@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import model, rfm, sellers
 from marketlens.plans.store import read_version, write_version
-from marketlens.session import ensure_checkpoint_dir
+from marketlens.session import computed_once, ensure_checkpoint_dir
 from marketlens.sources.tables import Tables
 
 
@@ -34,9 +34,9 @@ def write_order_facts(t: Tables, out_base: str) -> DataFrame:
 def write_low_rated_sellers(t: Tables, out_base: str) -> DataFrame:
     """Write the low-rated seller list as a table; return it read back."""
     spark = t.orders.sparkSession
-    perf = sellers.seller_performance(model.order_facts(t))
+    perf = computed_once(sellers.seller_performance(model.order_facts(t)))
     table = sellers.low_rated_sellers(perf, t.sellers)
-    path = write_version(table.repartition(1), out_base)
+    path = write_version(table, out_base)
     return read_version(spark, path, table.schema)
 
 

@@ -11,12 +11,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import delivery, geography, model, payments, quality, retention, revenue, rfm, sellers
 from marketlens.plans.store import latest_version, read_version, write_version
+from marketlens.session import computed_once
 from marketlens.sources import raw
 from marketlens.sources.tables import SCHEMAS, Tables
 
@@ -86,7 +88,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, out_base: str, fmt: str
     The report is computed from the inputs and from the written tables, so
     ``rows_written`` really counts what landed in storage.
     """
-    suffix = ".parquet" if fmt == "parquet" else ""
+    suffix = f".{fmt}"
     parts = []
     for name in SCHEMAS:
         src = raw.read_raw(spark, f"{data_dir.rstrip('/')}/{name}{suffix}", name, fmt)
@@ -140,7 +142,7 @@ def growth_report(t: Tables, out_base: str, fmt: str = "parquet") -> DataFrame:
     spark = t.orders.sparkSession
     facts = shared_facts(t, f"{out_base.rstrip('/')}/order_facts")
     counts = retention.customer_order_counts(t)
-    perf = sellers.seller_performance(facts)
+    perf = computed_once(sellers.seller_performance(facts))
     satisfaction = delivery.delivery_satisfaction(facts)
     metrics = rfm.rfm_metrics(facts)
     tables = {
@@ -158,18 +160,32 @@ def growth_report(t: Tables, out_base: str, fmt: str = "parquet") -> DataFrame:
     return growth_findings(written)
 
 
-def _finding(df: DataFrame, metric: str, subject: F.Column | str, value: F.Column, label: str) -> DataFrame:
+PERCENT, COUNT, NUMBER, MONEY = "percent", "count", "number", "money"
+
+
+def display_label(value: F.Column, kind: str) -> F.Column:
+    """A number as a reader sees it: 3.0%, 22,230, 4.18, or money in thousands (K) and millions (M)."""
+    if kind == PERCENT:
+        return F.concat(F.format_number(value, 1), F.lit("%"))
+    if kind == MONEY:
+        return (F.when(F.abs(value) >= 1e6, F.concat(F.format_number(value / 1e6, 2), F.lit("M")))
+                .when(F.abs(value) >= 1e3, F.concat(F.format_number(value / 1e3, 0), F.lit("K")))
+                .otherwise(F.format_number(value, 2)))
+    return F.format_number(value, 0 if kind == COUNT else 2)
+
+
+def _finding(df: DataFrame, metric: str, subject: F.Column | str, value: F.Column, kind: str) -> DataFrame:
     subj = F.lit(subject) if isinstance(subject, str) else subject
     return df.select(
         F.lit(metric).alias("metric"), subj.cast("string").alias("subject"),
-        value.cast("double").alias("value"), F.lit(label).alias("label"),
+        value.cast("double").alias("value"), display_label(value.cast("double"), kind).alias("label"),
     )
 
 
-def _one(spark: SparkSession, df: DataFrame, metric: str, subject: str, value: F.Column, label: str) -> DataFrame:
+def _one(spark: SparkSession, df: DataFrame, metric: str, subject: str, value: F.Column, kind: str) -> DataFrame:
     """Exactly one finding row; NULL value when the source has no matching row."""
     got = df.agg(F.max(value).alias("v"))
-    return _finding(got, metric, subject, F.col("v"), label)
+    return _finding(got, metric, subject, F.col("v"), kind)
 
 
 def growth_findings(w: dict[str, DataFrame]) -> DataFrame:
@@ -182,30 +198,42 @@ def growth_findings(w: dict[str, DataFrame]) -> DataFrame:
     top2 = w["state_satisfaction_flags"].orderBy(F.desc("revenue"), "customer_state").limit(2)
     parts = [
         _one(spark, rr, "repeat_rate_pct", "all",
-             F.col("repeat_customers") * F.lit(100.0) / F.col("total_customers"), "share of people ordering again"),
+             F.try_divide(F.col("repeat_customers") * F.lit(100.0), F.col("total_customers")), PERCENT),
         _one(spark, delivery.delivery_score_gap(w["delivery_satisfaction"]), "score_gap", "all",
-             F.col("score_gap"), "early minus very late mean score"),
-        _one(spark, seg, "segment_customers", "At Risk", F.col("customers"), "people at risk"),
-        _one(spark, seg, "segment_revenue", "At Risk", F.col("total_revenue"), "spend of people at risk"),
-        _one(spark, risk, "low_rated_seller_revenue", "all", F.col("revenue_at_risk"),
-             "revenue through low-rated sellers"),
-        _one(spark, risk, "low_rated_seller_count", "all", F.col("bad_seller_count"), "low-rated sellers"),
-        _finding(top2, "state_avg_score", F.col("customer_state"), F.col("avg_score"), "mean first-review score"),
+             F.col("score_gap"), NUMBER),
+        _one(spark, seg, "segment_customers", "At Risk", F.col("customers"), COUNT),
+        _one(spark, seg, "segment_revenue", "At Risk", F.col("total_revenue"), MONEY),
+        _one(spark, risk, "low_rated_seller_revenue", "all", F.col("revenue_at_risk"), MONEY),
+        _one(spark, risk, "low_rated_seller_count", "all", F.col("bad_seller_count"), COUNT),
+        _finding(top2, "state_avg_score", F.col("customer_state"), F.col("avg_score"), NUMBER),
         _one(spark, card, "card_avg_value", "Installment",
-             F.when(F.col("behaviour") == "Installment", F.col("avg_value")), "mean card payment"),
+             F.when(F.col("behaviour") == "Installment", F.col("avg_value")), MONEY),
         _one(spark, card, "card_avg_value", "One-shot",
-             F.when(F.col("behaviour") == "One-shot", F.col("avg_value")), "mean card payment"),
+             F.when(F.col("behaviour") == "One-shot", F.col("avg_value")), MONEY),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
 def suite_queries() -> dict[str, Callable[[Tables, DataFrame], DataFrame]]:
     """Every exact analysis as ``fn(tables, facts)``; ``facts`` is shared."""
+    shared: dict[str, DataFrame] = {}
+    lock = Lock()
+
+    def once(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A result that several analyses read, computed by the first that needs it."""
+        with lock:
+            if name not in shared:
+                shared[name] = computed_once(build())
+            return shared[name]
+
     def counts(t):
-        return retention.customer_order_counts(t)
+        return once("counts", lambda: retention.customer_order_counts(t))
 
-    def lean(f):
-        return f
+    def performance(f):
+        return once("performance", lambda: sellers.seller_performance(f))
+
+    def scores(f):
+        return once("scores", lambda: rfm.rfm_scores(rfm.rfm_metrics(f)))
 
     return {
         "parse_order_timestamps": lambda t, f: model.parse_order_timestamps(t.orders),
@@ -240,10 +268,10 @@ def suite_queries() -> dict[str, Callable[[Tables, DataFrame], DataFrame]]:
         "state_delivery_delay": lambda t, f: delivery.state_delivery_delay(t),
         "monthly_late_delivery_share": lambda t, f: delivery.monthly_late_delivery_share(t.orders),
         "seller_scorecard": lambda t, f: sellers.seller_scorecard(t),
-        "seller_performance": lambda t, f: sellers.seller_performance(f),
+        "seller_performance": lambda t, f: performance(f),
         "revenue_at_risk_threshold": lambda t, f: sellers.revenue_at_risk_threshold(t),
-        "revenue_at_risk_quantile": lambda t, f: sellers.revenue_at_risk_quantile(sellers.seller_performance(f)),
-        "low_rated_sellers": lambda t, f: sellers.low_rated_sellers(sellers.seller_performance(f), t.sellers),
+        "revenue_at_risk_quantile": lambda t, f: sellers.revenue_at_risk_quantile(performance(f)),
+        "low_rated_sellers": lambda t, f: sellers.low_rated_sellers(performance(f), t.sellers),
         "interstate_revenue_flow": lambda t, f: geography.interstate_revenue_flow(f),
         "state_revenue_share": lambda t, f: geography.state_revenue_share(t),
         "state_performance": lambda t, f: geography.state_performance(f),
@@ -255,16 +283,18 @@ def suite_queries() -> dict[str, Callable[[Tables, DataFrame], DataFrame]]:
         "payment_reconciliation": lambda t, f: payments.payment_reconciliation(t.orders, t.items, t.payments),
         "rfm_base": lambda t, f: rfm.rfm_base(t),
         "rfm_metrics": lambda t, f: rfm.rfm_metrics(f),
-        "rfm_scores": lambda t, f: rfm.rfm_scores(rfm.rfm_metrics(f)),
-        "rfm_segments": lambda t, f: rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(f))),
-        "rfm_segment_summary": lambda t, f: rfm.rfm_segment_summary(
-            rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(f)))),
+        "rfm_scores": lambda t, f: scores(f),
+        "rfm_segments": lambda t, f: rfm.rfm_segments(scores(f)),
+        "rfm_segment_summary": lambda t, f: rfm.rfm_segment_summary(rfm.rfm_segments(scores(f))),
     }
 
 
 def analysis_suite(t: Tables, out_base: str) -> DataFrame:
     """Run every exact analysis over one set of inputs, one written table per query.
 
+    Jobs that write tables of their own (loading, the quality report, the
+    segmentation with its snapshot) are not analyses and run by themselves.
+
     Any failing query raises and fails the job.  Returns (query_name,
     rows_written) counted from the written tables.
     """

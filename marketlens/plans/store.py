@@ -1,57 +1,65 @@
 """Versioned table folders: replace a table's content without deleting anything.
 
-A table lives in ``<base>/`` as one sub-folder per write, ``v=<time>-<id>``.
-Each write lands in a new folder and completes with Spark's ``_SUCCESS``
-marker; readers take the newest complete version.  A rerun therefore
-replaces what readers see, a failed write never exposes partial output, and
-no earlier files are removed by the library.
+A table lives in ``<base>/`` as one sub-folder per write, ``version-<number>``,
+and the file ``_latest`` names the newest complete one for other readers.  Each
+write lands in a new folder and completes with Spark's ``_SUCCESS`` marker;
+readers take the highest complete number.  A rerun therefore replaces what
+readers see, a failed write never exposes partial output, a plain read of
+``<base>/`` never mixes versions, and no earlier files are removed.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-VERSION_PREFIX = "v="
+POINTER = "_latest"
+_VERSION = re.compile(r"version-(\d+)")
 
 
-def _new_version() -> str:
-    return f"{VERSION_PREFIX}{time.strftime('%Y%m%d%H%M%S', time.gmtime())}{int(time.time() * 1000) % 1000:03d}-{uuid.uuid4().hex[:8]}"
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as its own type."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _versions(spark: SparkSession, base: str) -> list[int]:
+    """Numbers of all versions under ``base``, complete or not, newest first."""
+    fs, p = file_system(spark, base)
+    if not fs.exists(p):
+        return []
+    found = (_VERSION.fullmatch(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+    return sorted((int(m[1]) for m in found if m), reverse=True)
+
+
+def _folder(base: str, number: int) -> str:
+    return f"{base.rstrip('/')}/version-{number:06d}"
 
 
 def write_version(df: DataFrame, base: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version under ``base``; return the version folder."""
-    path = f"{base.rstrip('/')}/{_new_version()}"
+    """Write ``df`` as the next version under ``base``; return the version folder."""
+    spark = df.sparkSession
+    path = _folder(base, next(iter(_versions(spark, base)), 0) + 1)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    fs, pointer = file_system(spark, f"{base.rstrip('/')}/{POINTER}")
+    out = fs.create(pointer, True)
+    out.write(path.rsplit("/", 1)[1].encode())
+    out.close()
     return path
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def latest_version(spark: SparkSession, base: str) -> str | None:
     """Newest complete version folder under ``base``, or None."""
-    fs, p = _fs(spark, base)
-    if not fs.exists(p):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()),
-        reverse=True,
-    )
-    jvm = spark.sparkContext._jvm
-    for name in names:
-        if name.startswith(VERSION_PREFIX) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}/_SUCCESS")):
-            return f"{base.rstrip('/')}/{name}"
+    for number in _versions(spark, base):
+        fs, marker = file_system(spark, f"{_folder(base, number)}/_SUCCESS")
+        if fs.exists(marker):
+            return _folder(base, number)
     return None
 
 

@@ -48,7 +48,10 @@ def merge_order_facts(base: str, batch_orders: DataFrame, t: Tables) -> DataFram
         raise FileNotFoundError(f"no stored fact table under {base}")
     batch_ids = batch_orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     kept = stored.join(batch_ids, "order_id", "left_anti")
-    fresh = model.order_facts(t.replace(orders=batch_orders))
+    # Only the batch's lines and reviews are read into the joins.
+    fresh = model.order_facts(t.replace(
+        orders=batch_orders, items=t.items.join(batch_ids, "order_id", "left_semi"),
+        reviews=t.reviews.join(batch_ids, "order_id", "left_semi")))
     merged = kept.unionByName(fresh.select(*schema.fieldNames()))
     path = write_version(merged, base)
     return read_version(spark, path, schema)

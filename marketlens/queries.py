@@ -1,8 +1,8 @@
 """Every analysis as ``fn(spark, data_dir) -> DataFrame``.
 
 ``data_dir`` holds the seven shop tables as ``<name>.parquet``.  Each function
-reads the tables lazily and returns the analysis plan; nothing runs until the
-caller triggers an action.  Results are sets of rows: only top-k reports sort
+reads the tables lazily and returns the analysis plan.  Scores, cutoffs, models,
+streams and jobs compute shared steps when called; all else waits for an action.  Results are sets of rows: only top-k reports sort
 (their limit needs it); sort for display when collecting.  Jobs that write tables live in ``marketlens.plans``
 and are exposed here with the same signature.
 """
@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import approx, delivery, geography, learning, model, payments, quality, retention, revenue, rfm, sellers
+from marketlens.operators import approx, delivery, followup, geography, learning, model, payments, quality, retention, revenue, rfm, sellers
 from marketlens.plans import jobs, reports
-from marketlens.session import run_dir, work_dir
+from marketlens.session import computed_once, run_dir, work_dir
 from marketlens.streaming import runs as streaming_runs
 from marketlens.sources.tables import read_table, read_tables
 
@@ -163,7 +163,7 @@ def revenue_at_risk_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_at_risk_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sellers.revenue_at_risk_quantile(sellers.seller_performance(_facts(spark, data_dir)))
+    return sellers.revenue_at_risk_quantile(computed_once(sellers.seller_performance(_facts(spark, data_dir))))
 
 
 def low_rated_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,25 +219,23 @@ def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfm.rfm_base(_t(spark, data_dir))
 
 
-def _rfm_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.order_facts(_t(spark, data_dir), with_dimensions=False)
-
-
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_metrics(_rfm_facts(spark, data_dir))
+    t = _t(spark, data_dir)
+    # Every delivered order is in the facts, so the orders alone give the latest purchase.
+    snapshot = rfm.snapshot_of(model.delivered_orders(t.orders))
+    return rfm.rfm_metrics(model.order_facts(t, with_dimensions=False), snapshot)
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_scores(rfm.rfm_metrics(_rfm_facts(spark, data_dir)))
+    return rfm.rfm_scores(rfm_metrics(spark, data_dir))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(_rfm_facts(spark, data_dir))))
+    return rfm.rfm_segments(rfm_scores(spark, data_dir))
 
 
 def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(_rfm_facts(spark, data_dir))))
-    return rfm.rfm_segment_summary(segments)
+    return rfm.rfm_segment_summary(rfm_segments(spark, data_dir))
 
 
 def rfm_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +303,7 @@ def approx_seller_score_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_rfm_scores(rfm.rfm_metrics(_rfm_facts(spark, data_dir)))
+    return approx.approx_rfm_scores(rfm_metrics(spark, data_dir))
 
 
 def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +328,7 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.rfm_kmeans_clusters(rfm.rfm_metrics(_rfm_facts(spark, data_dir)))
+    return learning.rfm_kmeans_clusters(rfm_metrics(spark, data_dir))
 
 
 # --- further analyses --------------------------------------------------------
@@ -349,3 +347,25 @@ def seller_state_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame
 
 def seller_delivery_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.seller_delivery_outliers(_facts(spark, data_dir))
+
+
+# --- follow-up questions -------------------------------------------------------
+
+def sql_question(spark: SparkSession, data_dir: str, statement: str = followup.WHEN_PEOPLE_BUY) -> DataFrame:
+    return followup.sql_question(_t(spark, data_dir), statement)
+
+
+def review_lag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.review_lag_effect(_t(spark, data_dir))
+
+
+def return_rate_by_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.return_rate_by_first_order(_t(spark, data_dir))
+
+
+def late_delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.late_delivery_routes(_t(spark, data_dir))
+
+
+def installment_due_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.installment_due_calendar(_t(spark, data_dir))

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, app: str = "marketlens", **extra: str) -> SparkSession:
@@ -42,8 +42,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     tests) is a private folder created and registered as the checkpoint dir;
     a cluster session without the setting is an error, because a folder on
     one machine is not visible to executors on the others.
+
+    Spark keeps each application's checkpoints in a folder of their own below
+    the configured one; tables go beside it, so that a later session finds them.
     """
-    base = _checkpoint_base(spark)
+    own = _checkpoint_base(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or own.rstrip("/").rsplit("/", 1)[0]
     return f"{base.rstrip('/')}/marketlens/{name}"
 
 
@@ -71,6 +75,12 @@ def _checkpoint_base(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or os.path.abspath(local)
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed in the shared folder, for results that several steps read."""
+    _checkpoint_base(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder; return it."""
     return _checkpoint_base(spark)

@@ -25,7 +25,8 @@ TIME_COLUMNS = {
     "order_reviews": ("review_creation_date", "review_answer_timestamp"),
 }
 
-# Tables whose CSV cells may hold quoted line breaks (these cannot be split).
+# Tables whose CSV cells may hold quoted line breaks. One task reads each such file whole,
+# so a large export should come as many files.
 MULTILINE_CSV = {"order_reviews"}
 
 # Tokens that mean "missing" in the CSV exports.
@@ -41,6 +42,9 @@ def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") ->
             .option("nullValue", CSV_NULL_TOKEN).option("mode", "PERMISSIVE")
             .csv(path)
         )
+        if name == "order_reviews" and "line_no" not in df.columns:
+            # Increases with the row's place in its file, which is what "first review" goes by.
+            df = df.withColumn("line_no", F.monotonically_increasing_id())
     else:
         df = spark.read.format(fmt).load(path)
     missing = [f.name for f in SCHEMAS[name].fields if f.name not in df.columns]

@@ -70,17 +70,22 @@ LABELS: dict[str, str] = {
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns by name and cast them to their types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the declared columns by name and cast them to their types; a value that does not parse becomes NULL."""
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table ``name`` from ``data_dir`` (a ``name.parquet`` file or folder).
 
+    CSV exports (``name.csv``) are read by their header, see ``sources.raw``.
+
     The declared schema is given to the reader, so no file footer is read to
     infer it and Parquet columns are bound by name (extra columns ignored).
     """
     base = data_dir.rstrip("/")
+    if fmt == "csv":
+        from marketlens.sources.raw import read_raw
+        return read_raw(spark, f"{base}/{name}.csv", name, "csv")
     path = f"{base}/{name}.{fmt}" if fmt == "parquet" else f"{base}/{name}"
     return conform(spark.read.schema(SCHEMAS[name]).format(fmt).load(path), SCHEMAS[name])
 
@@ -130,6 +135,13 @@ class Tables:
         return Tables(**fields)
 
 
+# Names under which SQL statements find the tables.
+VIEW_NAMES = {
+    "shop_orders": "orders", "shop_customers": "customers", "order_items": "order_items", "order_payments": "order_payments",
+    "order_reviews": "order_reviews", "products": "products", "sellers": "sellers",
+}
+
+
 def read_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Tables:
     """The seven tables of ``data_dir``, opened lazily on first use."""
     return Tables(lambda name: read_table(spark, data_dir, name, fmt))

@@ -35,7 +35,7 @@ from marketlens.functions import oracle_sql as _osql
 from marketlens.operators import delivery, model, revenue
 from marketlens.operators.delivery import DELIVERY_REVIEW_SCORES_SQL as _DRS
 from marketlens.operators.revenue import MONTHLY_REVENUE_SQL as _MR
-from marketlens.plans.store import read_latest, write_version
+from marketlens.plans.store import file_system, read_latest, read_version, write_version
 from marketlens.sources.tables import SCHEMAS, Tables, conform
 
 STREAM_FACT_COLUMNS = (
@@ -48,15 +48,25 @@ LOW_SCORES = (1, 2)
 
 def stream_table(spark: SparkSession, folder: str, name: str, pattern: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving in ``folder``.
+    """Stream the Parquet files of table ``name`` found in ``folder``.
 
-    ``pattern`` selects the files (default ``<name>.parquet``, the layout of
-    a table export folder; use ``*.parquet`` for a landing folder).
+    The table is ``<name>.parquet``: either a folder of part files, which is
+    then streamed itself, or one file.  For a landing folder that holds only
+    this table's files, give their ``pattern`` (``*.parquet``).
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", pattern or f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(folder), SCHEMAS[name])
+    if pattern is None:
+        table = f"{folder.rstrip('/')}/{name}.parquet"
+        fs, path = file_system(spark, table)
+        if not fs.exists(path):
+            raise FileNotFoundError(f"no table to stream at {table}")
+        if fs.getFileStatus(path).isDirectory():
+            if not any(s.getPath().getName().endswith(".parquet") for s in fs.listStatus(path)):
+                raise FileNotFoundError(f"no Parquet files to stream in {table}")
+            folder, pattern = table, "*.parquet"
+    return conform(reader.option("pathGlobFilter", pattern or f"{name}.parquet").parquet(folder), SCHEMAS[name])
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -191,14 +201,17 @@ def late_orders(t: Tables) -> DataFrame:
 
 
 def start_late_delivery_alerts(reviews: DataFrame, t: Tables, out_base: str, checkpoint: str) -> StreamingQuery:
-    """Keep the first review (smallest ``line_no``) of every very late delivered order.
+    """Write one alert per very late delivered order whose first review is low.
+
+    ``<out_base>/first`` keeps the first review (smallest ``line_no``) of every
+    very late order; ``<out_base>/alerts`` holds the alerts that follow from it.
 
     Reviews are joined to the static set of very late orders first, so only
     those orders carry state.  The running minimum of (line_no, score) per
     order is emitted in update mode and merged by order id into a versioned
     table, so a review that arrives out of file order still corrects the
-    order's first review, and each order appears once.  Alerts are the
-    orders of that table whose first score is low (``alerts_from``).
+    order's first review, and each order appears once.  A batch that runs again
+    after a stop writes the same two tables again.
     """
     late = late_orders(t)
     rows = reviews.select("order_id", "line_no", "review_score").join(late.select("order_id"), "order_id")
@@ -208,9 +221,10 @@ def start_late_delivery_alerts(reviews: DataFrame, t: Tables, out_base: str, che
         spark = batch.sparkSession
         fresh = batch.select("order_id", F.col("first.line_no").alias("line_no"),
                              F.col("first.review_score").alias("review_score"))
-        old = read_latest(spark, out_base, fresh.schema)
+        old = read_latest(spark, f"{out_base}/first", fresh.schema)
         table = fresh if old is None else old.join(fresh.select("order_id"), "order_id", "left_anti").unionByName(fresh)
-        write_version(table, out_base)
+        stored = read_version(spark, write_version(table, f"{out_base}/first"), fresh.schema)
+        write_version(alerts_from(stored, t), f"{out_base}/alerts")
 
     return (first.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

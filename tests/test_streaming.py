@@ -9,7 +9,7 @@ import pytest
 
 from marketlens.operators import delivery
 from marketlens.plans.store import read_latest
-from marketlens.sources.tables import read_tables
+from marketlens.sources.tables import SCHEMAS, read_tables
 from marketlens.streaming import jobs, runs
 
 from conftest import assert_same, data_root, duck_views
@@ -79,7 +79,49 @@ def test_streams_resume_after_stop(spark, tmp_path):
     con = duck_views(d)
     assert_same(spark.read.parquet(facts_out), con.execute(jobs.STREAM_ORDER_FACTS_SQL).fetchall())
     assert_same(read_latest(spark, counts_out), con.execute(jobs.STREAM_STATUS_COUNTS_SQL).fetchall())
-    assert_same(jobs.alerts_from(read_latest(spark, alerts_out), t),
+    assert_same(read_latest(spark, f"{alerts_out}/alerts"),
                 con.execute(jobs.STREAM_LATE_DELIVERY_ALERTS_SQL).fetchall())
     assert_same(delivery.review_bucket_report(read_latest(spark, scores_out)),
                 con.execute(jobs.STREAM_DELIVERY_REVIEW_SCORES_SQL).fetchall())
+
+
+@pytest.fixture(scope="module")
+def folder_tables(tmp_path_factory):
+    """The odd tables with each table as a folder of three part files."""
+    source, target = os.path.join(data_root(), "odd"), str(tmp_path_factory.mktemp("folders"))
+    staged = []
+    for name in SCHEMAS:
+        staged += _split(os.path.join(source, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"), 3)
+    _publish(staged)
+    return target
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_folder_tables_stream_like_single_files(spark, folder_tables, name):
+    want = duck_views(os.path.join(data_root(), "odd")).execute(CASES[name]).fetchall()
+    assert want
+    assert_same(getattr(runs, name)(spark, folder_tables), want)
+
+
+def test_a_missing_or_empty_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_table(spark, str(tmp_path), "shop_orders")
+    (tmp_path / "shop_orders.parquet").mkdir()
+    with pytest.raises(FileNotFoundError):
+        jobs.stream_table(spark, str(tmp_path), "shop_orders")
+
+
+@pytest.mark.parametrize("name", ["stream_monthly_revenue", "stream_daily_orders", "stream_late_delivery_alerts"])
+def test_registered_streams_resume_in_the_same_folder(spark, tmp_path, name):
+    source, data = os.path.join(data_root(), "odd"), tmp_path / "data"
+    later = []
+    for table in SCHEMAS:
+        streamed = table in ("shop_orders", "order_items", "order_reviews")
+        staged = _split(os.path.join(source, f"{table}.parquet"), str(data / f"{table}.parquet"), 2 if streamed else 1)
+        arrives_late = table == ("order_reviews" if name.endswith("alerts") else "shop_orders")
+        _publish(staged[:1] if arrives_late else staged)
+        later += staged[1:] if arrives_late else []
+    run = str(tmp_path / "run")
+    getattr(runs, name)(spark, str(data), run).count()
+    _publish(later)
+    assert_same(getattr(runs, name)(spark, str(data), run), duck_views(source).execute(CASES[name]).fetchall())
