@@ -121,7 +121,7 @@ def _search(items: Broadcast):
         for texts in batches:
             yield pa.array([index.found_in(known.of(_words(t.as_py()))) for t in texts], kind)
 
-    return search
+    return search.asNondeterministic()  # so that a filter on its result runs where it stands
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ EXAMPLES = (
     (120, 0.0, 0, 0.0, 0, 0.0, 1, 1), (2, 0.0, 1, 1.0, 4, 0.2, 1, 1), (250, 0.1, 90, 0.0, 6, 0.0, 1, 1), (10, 0.6, 70, 0.0, 30, 0.0, 1, 1),
     (1, 1.0, 0, 0.0, 1, 1.0, 0, 0), (3, 1.0, 2, 1.0, 4, 1.0, 0, 0), (2, 0.0, 1, 1.0, 2, 1.0, 0, 0), (6, 0.5, 5, 0.8, 3, 1.0, 0, 0),
     (5, 0.0, 3, 0.0, 4, 0.0, 0, 0), (7, 0.1, 6, 0.0, 0, 0.0, 0, 0), (14, 0.9, 12, 1.0, 13, 0.8, 0, 0), (30, 0.9, 5, 1.0, 4, 1.0, 0, 0),
+    (1, 1.0, 1, 1.0, 40, 0.0, 0, 0), (3, 1.0, 2, 1.0, 90, 0.0, 0, 0), (2, 1.0, 60, 0.0, 25, 0.0, 0, 0), (4, 0.8, 3, 1.0, 60, 0.0, 0, 0), (1, 1.0, 80, 0.0, 0, 0.0, 0, 0),
     (22, 0.0, 40, 0.0, 35, 0.0, 0, 1), (60, 0.0, 7, 0.0, 50, 0.0, 0, 1), (45, 0.1, 30, 0.0, 5, 0.8, 0, 1), (90, 0.0, 0, 0.0, 0, 0.0, 0, 1),
+    (24, 0.0, 26, 0.0, 1, 1.0, 0, 1), (20, 0.0, 60, 0.0, 2, 1.0, 0, 1), (19, 0.1, 35, 0.0, 0, 0.0, 0, 1), (33, 0.0, 2, 1.0, 3, 1.0, 0, 1),
     (18, 0.0, 3, 1.0, 60, 0.0, 0, 1), (7, 0.0, 3, 1.0, 40, 0.0, 0, 1), (6, 0.0, 50, 0.0, 48, 0.0, 0, 1), (25, 0.2, 20, 0.1, 22, 0.0, 0, 1),
 )
 

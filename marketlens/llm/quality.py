@@ -94,7 +94,8 @@ def _measure(texts: pa.Array) -> pa.Array:
 
 def measures(text: Column) -> Column:
     """Struct of the counts that the rules use; a null text counts as empty."""
-    return _measure(text.cast("binary"))
+    # Counted once where it stands, not again in filters that the optimizer moves.
+    return _measure.asNondeterministic()(text.cast("binary"))
 
 
 def ledger(documents: DataFrame) -> DataFrame:
