@@ -147,7 +147,7 @@ def keep_first(documents: DataFrame, shingle: int = 3, max_distance: int = MAX_D
     first = near_duplicates(documents, shingle, max_distance).where("is_first").select("doc_id", "text_hash")
     rows = documents.select(F.struct("*").alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
-    return rows.join(first, same, "left_semi").select("row.*")
+    return rows.join(first.hint("merge"), same, "left_semi").select("row.*")
 
 
 def hexadecimal(value: Column) -> Column:
