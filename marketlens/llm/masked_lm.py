@@ -67,7 +67,16 @@ def vocabulary(documents: DataFrame) -> Words:
     """Word statistics of the whole corpus; only the frequent words reach the driver."""
     counts = documents.select(F.col("text").cast("binary")).mapInArrow(_count, "word binary, ending int, n long")
     counts = stored(counts.groupBy("word", "ending").agg(F.sum("n").alias("n")), "word_counts")
-    frequent = [(bytes(r.word), r.ending, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()]
+    # Sizes of narrow ranges of counts tell which words can be among the most frequent, so only those are sorted.
+    magnitude = F.floor(8 * F.log2("n"))
+    needed, lowest = VOCABULARY, 0
+    for size, words in sorted(counts.groupBy(magnitude).count().collect(), reverse=True):
+        lowest = size
+        needed -= words
+        if needed <= 0:
+            break
+    top = counts.where(magnitude >= lowest).orderBy(F.desc("n"), "word").limit(VOCABULARY)
+    frequent = [(bytes(r.word), r.ending, r.n) for r in top.collect()]
     totals, distinct = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for ending, n, words in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
         totals[ending], distinct[ending] = n, words
