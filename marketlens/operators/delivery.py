@@ -156,7 +156,7 @@ def monthly_late_delivery_share(orders: DataFrame) -> DataFrame:
 _SECS = "date_diff('second', order_estimated_delivery_date, order_delivered_customer_date)"
 
 
-def _bucket_sql(x: str, unit: int) -> str:
+def bucket_sql(x: str, unit: int) -> str:
     e = [v * unit for v in EDGES]
     return (f"CASE WHEN {x} <= {e[0]} THEN '{EARLY}' WHEN {x} <= {e[1]} THEN '{ON_TIME}' "
             f"WHEN {x} <= {e[2]} THEN '{LATE}' ELSE '{VERY_LATE}' END")
@@ -164,8 +164,8 @@ def _bucket_sql(x: str, unit: int) -> str:
 
 DELIVERY_BUCKETS_SQL = f"""
 SELECT order_id, {_SECS} / 86400.0 AS delay_days,
-       {_bucket_sql(_SECS, SECONDS_PER_DAY)} AS bucket_fractional,
-       CASE WHEN {_SECS} IS NOT NULL THEN {_bucket_sql(f'floor({_SECS} / 86400)', 1)} END AS bucket_floored
+       {bucket_sql(_SECS, SECONDS_PER_DAY)} AS bucket_fractional,
+       CASE WHEN {_SECS} IS NOT NULL THEN {bucket_sql(f'floor({_SECS} / 86400)', 1)} END AS bucket_floored
 FROM ({osql.DELIVERED_ORDERS})
 """
 
@@ -178,13 +178,13 @@ WHERE o.order_delivered_customer_date IS NOT NULL
 DELIVERY_REVIEW_SCORES_SQL = f"""
 SELECT delivery_status, order_count, {osql.round_ratio('s', 'n')} AS avg_review_score,
        {osql.round_ratio('order_count * 100', 'sum(order_count) OVER ()', 1)} AS pct_of_orders
-FROM (SELECT {_bucket_sql('secs', SECONDS_PER_DAY)} AS delivery_status, count(*) AS order_count,
+FROM (SELECT {bucket_sql('secs', SECONDS_PER_DAY)} AS delivery_status, count(*) AS order_count,
              sum(review_score) AS s, count(review_score) AS n
       FROM ({_DATED_REVIEWS_SQL}) GROUP BY 1)
 """
 
 DELIVERY_SATISFACTION_SQL = f"""
-SELECT {_bucket_sql('days_late', 1)} AS delivery_status, count(DISTINCT order_id) AS orders,
+SELECT {bucket_sql('days_late', 1)} AS delivery_status, count(DISTINCT order_id) AS orders,
        avg(review_score) AS avg_score
 FROM ({osql.FACTS}) WHERE days_late IS NOT NULL AND review_score IS NOT NULL GROUP BY 1
 """

@@ -7,13 +7,15 @@ over one row per state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import oracle_sql as osql
 from marketlens.functions.expressions import line_value, money_cents, round_money, round_ratio
+from marketlens.operators.delivery import bucket_of_days, bucket_sql
 from marketlens.operators.model import delivered_orders
 from marketlens.operators.sellers import review_totals
+from marketlens.session import computed_once
 from marketlens.sources.tables import Tables
 
 FLAG_MARGIN = 0.15
@@ -69,6 +71,45 @@ def state_performance(facts: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def state_score_drivers(facts: DataFrame) -> DataFrame:
+    """Per customer state: its mean score beside what deliveries or product mix alone would explain.
+
+    ``delivery_expected`` gives every scored row the national mean score of its
+    delivery bucket, ``category_expected`` that of its product category; a row
+    without one belongs to a group of its own.  ``top_seller_share`` is the
+    part of the state's value that its largest seller brings.
+
+    The facts are summed once by state, seller, bucket and category; all else
+    is computed from these sums.
+    """
+    keys = ("customer_state", "seller_id", "bucket", "product_category_name")
+    sums = computed_once(
+        facts.withColumn("bucket", bucket_of_days("days_late")).groupBy(*keys).agg(
+            F.sum("review_score").alias("score"), F.count("review_score").alias("scored"), F.sum("order_value").alias("value")))
+
+    def mean_over(*group: str) -> Column:
+        w = Window.partitionBy(*group)
+        return F.sum("score").over(w).cast("double") / F.sum("scored").over(w)
+
+    cells = sums.where("scored > 0").groupBy("customer_state", "bucket", "product_category_name").agg(
+        F.sum("score").alias("score"), F.sum("scored").alias("scored"))
+    scores = cells.select(
+        "customer_state", "score", "scored", mean_over().alias("national"),
+        (mean_over("bucket") * F.col("scored")).alias("by_bucket"),
+        (mean_over("product_category_name") * F.col("scored")).alias("by_category"),
+    ).where(F.col("customer_state").isNotNull()).groupBy("customer_state").agg(
+        F.first("national").alias("national_avg"),
+        (F.sum("score").cast("double") / F.sum("scored")).alias("avg_score"),
+        (F.sum("by_bucket") / F.sum("scored")).alias("delivery_expected"),
+        (F.sum("by_category") / F.sum("scored")).alias("category_expected"),
+    )
+    by_seller = sums.groupBy("customer_state", "seller_id").agg(F.coalesce(F.sum("value"), F.lit(0)).alias("value"))
+    largest = F.max(F.when(F.col("seller_id").isNotNull(), F.col("value")))
+    shares = by_seller.groupBy("customer_state").agg(
+        F.try_divide(largest.cast("double"), F.sum("value").cast("double")).alias("top_seller_share"))
+    return scores.join(shares, "customer_state", "left")
+
+
 def state_satisfaction_flags(facts: DataFrame, n: int = 10, margin: float = FLAG_MARGIN) -> DataFrame:
     """Top states flagged when their mean score is more than ``margin`` below the national mean.
 
@@ -131,3 +172,17 @@ WITH p AS ({STATE_PERFORMANCE_SQL}), nat AS (SELECT avg(review_score) AS nationa
 SELECT p.*, nat.national_avg, coalesce(p.avg_score < nat.national_avg - {FLAG_MARGIN}, false) AS below_average
 FROM p, nat
 """
+
+STATE_SCORE_DRIVERS_SQL = f"""
+WITH f AS ({osql.FACTS}),
+b AS (SELECT *, CASE WHEN days_late IS NULL THEN NULL ELSE {bucket_sql('days_late', 1)} END AS bucket FROM f),
+r AS (SELECT *, avg(review_score) OVER () AS national, avg(review_score) OVER (PARTITION BY bucket) AS by_bucket,
+             avg(review_score) OVER (PARTITION BY product_category_name) AS by_category
+      FROM b WHERE review_score IS NOT NULL),
+s AS (SELECT customer_state, seller_id, coalesce(sum(order_value), 0) AS value FROM f GROUP BY 1, 2),
+t AS (SELECT customer_state, CAST(max(value) FILTER (WHERE seller_id IS NOT NULL) AS DOUBLE)
+             / nullif(CAST(sum(value) AS DOUBLE), 0) AS share FROM s GROUP BY 1)
+SELECT r.customer_state, max(national) AS national_avg, avg(review_score) AS avg_score, avg(by_bucket) AS delivery_expected,
+       avg(by_category) AS category_expected, max(t.share) AS top_seller_share
+FROM r JOIN t ON t.customer_state = r.customer_state GROUP BY 1
+"""

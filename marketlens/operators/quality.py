@@ -51,6 +51,26 @@ def item_null_audit(items: DataFrame) -> DataFrame:
     })
 
 
+def column_profile(t: Tables) -> DataFrame:
+    """Per table and column: rows, non-null values and distinct non-null values.
+
+    Equal values of a column are counted before the shuffle, so one very
+    frequent value costs one row per task.
+    """
+    parts = []
+    for name, df in t.by_name().items():
+        cells = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.lit(1).alias("n")) for c in df.columns])).alias("cell"))
+        # A table without rows still has its columns in the result.
+        empty = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value string, n int")
+        values = cells.select("cell.*").unionByName(empty).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+        parts.append(values.groupBy("column_name").agg(
+            F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+            F.count("value").alias("distinct_values"),
+        ).select(F.lit(name).alias("table_name"), "column_name", "rows", "filled", "distinct_values"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def identity_audit(customers: DataFrame) -> DataFrame:
     """Per-order customer ids against real people (``customer_unique_id``)."""
     return customers.agg(

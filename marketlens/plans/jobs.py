@@ -7,10 +7,12 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators import model, rfm, sellers
+from marketlens.operators import cleaning, model, rfm, sellers
 from marketlens.plans.store import read_version, write_version
 from marketlens.session import computed_once, ensure_checkpoint_dir
 from marketlens.sources.tables import Tables
@@ -59,3 +61,30 @@ def rfm_segmentation(t: Tables, out_base: str) -> DataFrame:
     summary = rfm.rfm_segment_summary(people)
     write_version(summary.repartition(1), f"{out_base.rstrip('/')}/summary")
     return people
+
+
+def write_reactivation_list(t: Tables, out_base: str) -> DataFrame:
+    """Write the campaign list of people at risk as a table; return it read back."""
+    facts = computed_once(model.order_facts(t).select(
+        "order_id", "customer_id", "customer_unique_id", "order_purchase_timestamp", "order_value", "product_category_name", "review_score"))
+    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(facts)))
+    people = rfm.reactivation_list(segments, facts, t.customers)
+    return read_version(t.orders.sparkSession, write_version(people, out_base), people.schema)
+
+
+def write_clean_tables(t: Tables, out_base: str) -> DataFrame:
+    """Write the seven clean tables and one of rows without an order; return what changed in each.
+
+    Clean tables are named as their sources.  ``quarantine`` holds the rows set
+    aside, with their table's name and all their columns.
+    """
+    base = out_base.rstrip("/")
+    reports, aside = [], []
+    for name, df in t.by_name().items():
+        rows = computed_once(cleaning.staged(df, name, t.orders))
+        write_version(rows.where("known").select(*df.columns), f"{base}/{name}")
+        if name in cleaning.ORDER_PARTS:
+            aside.append(rows.where("NOT known").select(F.lit(name).alias("table_name"), *df.columns))
+        reports.append(cleaning.cleaning_report(rows, name))
+    write_version(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), aside), f"{base}/quarantine")
+    return reduce(DataFrame.unionByName, reports)

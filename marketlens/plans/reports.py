@@ -214,6 +214,57 @@ def growth_findings(w: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def feed_label(measure: str, value: F.Column) -> F.Column:
+    """A dashboard value as shown: R$1.2M, R$345K, 12,345, 3.0% or 4.22; halves round away from zero."""
+    if measure in ("revenue", "total_revenue"):
+        money = value.cast("decimal(22,2)")
+        return F.when(money >= 1_000_000, F.format_string("R$%.1fM", F.round(money, -5).cast("double") / 1e6)).when(
+            money.isNotNull(), F.format_string("R$%dK", (F.round(money, -3) / 1000).cast("long")))
+    if measure in ("orders", "customers"):
+        return F.format_number(value.cast("long"), 0)
+    if measure == "repeat_rate_pct":
+        return F.when(value.isNotNull(), F.format_string("%.1f%%", F.round(value, 1)))
+    return F.when(value.isNotNull(), F.format_string("%.2f", F.round(value, 2)))
+
+
+def _panel(df: DataFrame, panel: str, subject: F.Column, *measures: str) -> DataFrame:
+    parts = [
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"), feed_label(m, F.col(m).cast("double")).alias("label"))
+        for m in measures]
+    return df.select(F.lit(panel).alias("panel"), subject.alias("subject"), F.inline(F.array(*parts)))
+
+
+def dashboard_feed(t: Tables, out_base: str) -> DataFrame:
+    """Write the table behind the dashboard, one row per panel, subject and measure; return it read back.
+
+    The facts are written once beside it and feed every panel.
+    """
+    base = out_base.rstrip("/")
+    facts = shared_facts(t, f"{base}/order_facts")
+    repeat = retention.repeat_rate(retention.customer_order_counts(t)).select(
+        F.try_divide(F.col("repeat_customers") * F.lit(100.0), F.col("total_customers")).alias("repeat_rate_pct"))
+    segments = rfm.rfm_segment_summary(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(facts))))
+    states = facts.where(F.col("customer_state").isNotNull()).groupBy("customer_state").agg(F.avg("review_score").alias("avg_score"))
+    feed = reduce(DataFrame.unionByName, [
+        _panel(revenue.revenue_trend(facts), "revenue_trend", F.col("month"), "revenue", "orders"),
+        _panel(repeat, "repeat_rate", F.lit("all"), "repeat_rate_pct"),
+        _panel(delivery.delivery_satisfaction(facts), "delivery_satisfaction", F.col("delivery_status"), "orders", "avg_score"),
+        _panel(segments, "rfm_segment_summary", F.col("segment"), "customers", "total_revenue"),
+        _panel(states, "state_performance", F.col("customer_state"), "avg_score"),
+    ])
+    # One small row per month, bucket, segment and state.
+    return read_version(t.orders.sparkSession, write_version(feed.repartition(1), f"{base}/feed"), feed.schema)
+
+
+def load_exports(spark: SparkSession, data_dir: str, out_base: str, fmt: str = "csv") -> Tables:
+    """Load the seven exports into typed tables in storage, ready for every analysis."""
+    loaded = {}
+    for name in SCHEMAS:
+        rows = raw.typed(raw.read_raw(spark, f"{data_dir.rstrip('/')}/{name}.{fmt}", name, fmt), name)
+        loaded[name] = read_version(spark, write_version(rows, f"{out_base.rstrip('/')}/{name}"), rows.schema)
+    return Tables.from_mapping(loaded)
+
+
 def suite_queries() -> dict[str, Callable[[Tables, DataFrame], DataFrame]]:
     """Every exact analysis as ``fn(tables, facts)``; ``facts`` is shared."""
     shared: dict[str, DataFrame] = {}

@@ -188,6 +188,10 @@ def state_satisfaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.state_satisfaction_flags(model.order_facts(_t(spark, data_dir), with_dimensions=False))
 
 
+def state_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return geography.state_score_drivers(_facts(spark, data_dir))
+
+
 # --- payments --------------------------------------------------------------
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,6 +286,18 @@ def analysis_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.analysis_suite(_t(spark, data_dir), work_dir(spark, "analysis_suite"))
 
 
+def clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.write_clean_tables(_t(spark, data_dir), work_dir(spark, "clean_tables"))
+
+
+def reactivation_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.write_reactivation_list(_t(spark, data_dir), work_dir(spark, "reactivation_list"))
+
+
+def dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dashboard_feed(_t(spark, data_dir), work_dir(spark, "dashboard_feed"))
+
+
 # --- streams ---------------------------------------------------------------
 
 stream_order_facts = streaming_runs.stream_order_facts

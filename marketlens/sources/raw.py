@@ -9,7 +9,7 @@ time column is parsed to ``timestamp_ntz`` (text that is not a real
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import parse_time
@@ -25,26 +25,38 @@ TIME_COLUMNS = {
     "order_reviews": ("review_creation_date", "review_answer_timestamp"),
 }
 
-# Tables whose CSV cells may hold quoted line breaks. One task reads each such file whole,
-# so a large export should come as many files.
-MULTILINE_CSV = {"order_reviews"}
-
 # Tokens that mean "missing" in the CSV exports.
 CSV_NULL_TOKEN = ""
 
 
+def _in_file_order(df: DataFrame) -> Column:
+    """A number that rises with a row's place in its file, and from file to file by name."""
+    name = F.element_at(F.split("_metadata.file_path", "/"), -1)
+    files = sorted({path.rsplit("/", 1)[1] for path in df.inputFiles()})
+    # Each file is read by one task, whose row numbers stay below 2**33.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    if len(files) < 2:
+        return place
+    return F.shiftleft(F.array_position(F.lit(files), name) - 1, 33) + place
+
+
 def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw export at ``path``, columns bound by name to the declared schema."""
+    """Read one raw export at ``path``, columns bound by name to the declared schema.
+
+    CSV text may hold line breaks, so one task reads each file whole: a large
+    export should come as many files.  Empty CSV text becomes NULL.
+    """
     if fmt == "csv":
         df = (
             spark.read.option("header", True).option("escape", '"').option("quote", '"')
-            .option("multiLine", name in MULTILINE_CSV).option("inferSchema", False)
-            .option("nullValue", CSV_NULL_TOKEN).option("mode", "PERMISSIVE")
+            .option("multiLine", True).option("inferSchema", False)
+            .option("nullValue", CSV_NULL_TOKEN).option("mode", "PERMISSIVE").option("maxCharsPerColumn", -1)
             .csv(path)
         )
+        columns = [F.nullif(F.col(c), F.lit("")).alias(c) for c in df.columns]
         if name == "order_reviews" and "line_no" not in df.columns:
-            # Increases with the row's place in its file, which is what "first review" goes by.
-            df = df.withColumn("line_no", F.monotonically_increasing_id())
+            columns.append(_in_file_order(df).alias("line_no"))  # what "first review" goes by
+        df = df.select(*columns)
     else:
         df = spark.read.format(fmt).load(path)
     missing = [f.name for f in SCHEMAS[name].fields if f.name not in df.columns]

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import queries as Q
-from marketlens.plans import reports
+from marketlens.operators import model
+from marketlens.plans import reports, upsert
 from marketlens.sources.tables import read_tables
 
-from conftest import data_root
+from conftest import data_root, normalise
 
 
 @pytest.fixture(scope="module")
@@ -70,20 +71,40 @@ def test_analysis_suite_counts_rows(spark, odd_dir, tmp_path):
 
 
 def test_merge_replaces_changed_orders_and_is_idempotent(spark, odd_dir, tmp_path):
-    from marketlens.operators import model
-    from marketlens.plans.upsert import merge_order_facts, store_order_facts
-
     t = read_tables(spark, odd_dir)
     base = str(tmp_path / "facts")
-    store_order_facts(t, base)
+    upsert.store_order_facts(t, base)
     # a batch that cancels some delivered orders and re-sends others unchanged
     delivered = t.orders.where(F.col("order_status") == "delivered")
     cancelled = delivered.where(F.col("order_id").startswith("0")).withColumn("order_status", F.lit("canceled"))
     unchanged = delivered.where(F.col("order_id").startswith("1"))
     batch = cancelled.unionByName(unchanged)
-    merged = merge_order_facts(base, batch, t)
-    again = merge_order_facts(base, batch, t)
-    gone = {r.order_id for r in cancelled.select("order_id").collect()}
+    merged = upsert.merge_order_facts(base, batch, t)
+    again = upsert.merge_order_facts(base, batch, t)
     expected = model.order_facts(t.replace(orders=t.orders.join(cancelled.select("order_id"), "order_id", "left_anti")))
-    assert merged.count() == expected.count() == again.count()
-    assert not ({r.order_id for r in merged.select("order_id").distinct().collect()} & gone)
+    want = normalise(expected.collect())
+    assert normalise(merged.collect()) == want
+    assert normalise(again.collect()) == want
+
+
+def test_merge_of_one_order_writes_one_bucket_and_a_stop_leaves_the_old_table(spark, odd_dir, tmp_path, monkeypatch):
+    t = read_tables(spark, odd_dir)
+    base = str(tmp_path / "facts")
+    before = normalise(upsert.store_order_facts(t, base, buckets=8).collect())
+    old = upsert.bucket_folders(spark, base)
+    one = t.orders.where(F.col("order_status") == "delivered").orderBy("order_id").limit(1).withColumn("order_status", F.lit("canceled"))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(upsert, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert.merge_order_facts(base, one, t)
+    assert upsert.bucket_folders(spark, base) == old
+
+    merged = normalise(upsert.merge_order_facts(base, one, t).collect())
+    new = upsert.bucket_folders(spark, base)
+    assert sum(new[b] != old[b] for b in old) == 1
+    gone = one.first().order_id
+    assert merged == [row for row in before if row[0] != gone] != before
