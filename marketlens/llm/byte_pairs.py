@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CACHED_PIECES = 300_000
+#: Longer pieces are encoded each time, so that the memory for known pieces is bounded.
+CACHED_CHARS = 64
 #: Characters of text whose tokens are held at once.
 HELD_CHARS = 4 << 20
 #: Contractions, then words, numbers and other signs with a leading space, then white space.
@@ -85,10 +87,12 @@ class BytePairCodec(dict):
         return [i for i in ids if i >= 0]
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
         ids = self.merge(piece.encode())
-        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= CACHED_CHARS:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = packed
         return packed
 
     def encode(self, text: str) -> bytes:

@@ -9,15 +9,19 @@ import xxhash
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 CACHED_WORDS = 300_000
+#: Longer words are hashed each time, so that the memory for known words is bounded.
+CACHED_BYTES = 64
 
 
 class WordHashes(dict):
     """64-bit hash of each word, remembered up to a fixed number of words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
+        value = xxhash.xxh64_intdigest(word)
+        if len(word) <= CACHED_BYTES:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = value
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:

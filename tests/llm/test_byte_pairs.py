@@ -34,6 +34,14 @@ def test_every_character_splits_like_the_library():
     assert not wrong, (len(wrong), [hex(ord(t[1])) for t in wrong[:20]])
 
 
+def test_long_pieces_are_not_remembered():
+    with open(FILE, encoding="utf-8") as file:
+        codec = BytePairCodec(file.read())
+    text = "short " + "z" * 5000
+    assert codec.encode(text) == codec.encode(text) == struct.pack(f"<{len(library(text)[0])}I", *library(text)[0])
+    assert max(map(len, codec)) < 100
+
+
 def test_texts_round_trip(spark):
     rng = random.Random(1)
     texts = [*ODD, *("".join(rng.choice("abc THE the.,'s 12é\n") for _ in range(300)) for _ in range(50))]
