@@ -97,10 +97,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows where either is null are left out.
 
     Document frequencies cover every labelled text.  Centroids come from about
-    ``sample`` texts per language, chosen by a hash of the text.
+    ``sample`` different texts per language, chosen by a hash of the text;
+    copies of a text count once there, however many there are.
     """
     rows = labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL AND text != ''")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = dict(rows.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.ones(FEATURES, np.float32), np.zeros((0, FEATURES), np.float32), np.zeros(0, int), 0.0)
@@ -109,7 +110,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     weights = np.log((1 + seen[-1]) / (1 + frequency)).astype(np.float32) + np.float32(1)
 
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
     by_language = {lang: [] for lang in languages}
     for lang, counts in chosen.mapInArrow(_counts, "lang string, counts binary").collect():
         by_language[lang].append(np.frombuffer(counts, np.float32))

@@ -228,7 +228,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Toxici
     marks = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).where("toxic IS NOT NULL")
     sizes = {r["toxic"]: r["count"] for r in marks.groupBy("toxic").count().collect()}
     share = F.when(F.col("toxic"), min(1.0, sample / sizes.get(True, 1))).otherwise(min(1.0, sample / sizes.get(False, 1)))
-    chosen = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).where(F.octet_length("text") <= SAMPLED_BYTES)
     rows = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect()
     return fit_texts([bytes(text) for text, _ in rows], [toxic for _, toxic in rows])

@@ -31,6 +31,15 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify(rows, nothing).collect()} == {"und"}
 
 
+def test_copies_of_one_text_do_not_crowd_out_a_language(spark):
+    rng = random.Random(9)
+    texts = [(prose(rng, lang, 30), lang) for lang in list(SYLLABLES) * 60]
+    copies = [(texts[0][0], texts[0][1])] * 5000
+    model = language.fit(spark.createDataFrame(texts + copies, "text string, lang string"), sample=40)
+    unseen = [(prose(rng, lang, 30), lang) for lang in list(SYLLABLES) * 20]
+    assert np.mean([model.predict(text)[0] == lang for text, lang in unseen]) > 0.95
+
+
 def test_long_texts_count_like_short_ones(monkeypatch):
     text = prose(random.Random(1), "cc", 3000)
     whole = language.ngram_counts(text)
