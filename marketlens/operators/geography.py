@@ -35,8 +35,8 @@ def state_revenue_share(t: Tables, n: int = 15) -> DataFrame:
     orders = delivered_orders(t.orders).select("order_id", "customer_id")
     rows = (
         orders.join(t.customers.select("customer_id", "customer_state"), "customer_id")
-        .join(t.items.select("order_id", "price", "freight_value"), "order_id")
         .join(review_totals(t.reviews), "order_id")
+        .join(t.items.select("order_id", "price", "freight_value"), "order_id")  # last, so that a hot order can be split
     )
     # pair sums from per-order review totals (see ``review_totals``)
     agg = rows.groupBy("customer_state").agg(

@@ -51,7 +51,10 @@ def review_totals(reviews: DataFrame) -> DataFrame:
 
 
 def _reviewed_lines(t: Tables, dated_only: bool) -> DataFrame:
-    """Item lines of delivered orders that have reviews, with the order's review totals."""
+    """Item lines of delivered orders that have reviews, with the order's review totals.
+
+    Lines are joined last, so that an order with very many lines can be split.
+    """
     orders = delivered_orders(t.orders)
     if dated_only:
         orders = orders.where(F.col("order_delivered_customer_date").isNotNull())
@@ -60,7 +63,7 @@ def _reviewed_lines(t: Tables, dated_only: bool) -> DataFrame:
         seconds_between("order_estimated_delivery_date", "order_delivered_customer_date").alias("secs"),
     )
     items = t.items.select("order_id", "seller_id", "price", "freight_value")
-    return orders.join(items, "order_id").join(review_totals(t.reviews), "order_id")
+    return orders.join(review_totals(t.reviews), "order_id").join(items, "order_id")
 
 
 def seller_scorecard(t: Tables) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import delivery
 from marketlens.plans.store import read_latest
-from marketlens.session import run_dir
+from marketlens.session import computed_once, run_dir
 from marketlens.sources.tables import read_tables
 from marketlens.streaming import jobs
 
@@ -60,7 +60,7 @@ def stream_daily_orders(spark: SparkSession, data_dir: str, run: str | None = No
     t = read_tables(spark, data_dir)
     run = run or run_dir(spark, "stream_daily_orders")
     orders = jobs.stream_table(spark, data_dir, "shop_orders")
-    totals = jobs.delivered_order_totals(t.orders, t.items)
+    totals = computed_once(jobs.delivered_order_totals(t.orders, t.items))  # not again in every batch
     jobs.run_to_end(jobs.start_daily_orders(orders, totals, f"{run}/table", f"{run}/checkpoint"))
     return _must(read_latest(spark, f"{run}/table"), "stream_daily_orders")
 
