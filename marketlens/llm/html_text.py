@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,8 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements without readable text.
-SKIPPED = "script|style|template|noscript|svg|math|iframe|object|canvas|select|textarea|button|head|title"
+#: Elements without readable text whose content is no markup; without an end tag they run to the end of the page.
+RAW = "script|style|iframe|textarea|title"
+#: Other elements without readable text, and those of them that cannot stand in one of their kind.
+SKIPPED = frozenset("template noscript svg math object canvas select button".split())
+UNNESTED = frozenset(("noscript", "select", "button"))
 #: Elements that end a block of text where they open or close.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -28,8 +32,11 @@ ASIDE_WORDS = frozenset(
     "signup social sponsor sponsored subscribe toolbar widget".split())
 MAIN_WORDS = frozenset("article body content entry main post story text".split())
 
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
 _TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*>|([^<]+|<)", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*(?<![\s\"']/)(?<!<title/)(?<!<style/)(?<!<script/)>.*?(?:</\1\s*>|\Z)"
+    r"|<noscript\b[^>]*>[^<]*+(?:<(?!/?noscript\b)[^<]*+)*+</noscript\s*>"
+    rf"|<(/?)([a-z][a-z0-9]*)({_ATTRIBUTES})>|<[/!?a-z][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 _PARTS = re.compile(r"[a-z]+")
@@ -106,13 +113,48 @@ def _zone(name: str, attributes: str, outer: tuple[str, int, bool]) -> tuple[int
     return (1, False) if main and not aside and zone == 0 else (zone, False)
 
 
+def _skipped_spans(tokens: list[re.Match]) -> dict[int, int]:
+    """First and last token of each element in ``SKIPPED`` that has its own end tag.
+
+    One that its surrounding element or the next of its kind ends is not listed.
+    """
+    spans: dict[int, int] = {}
+    stack: list[tuple[str, int]] = []
+    opened: Counter = Counter()
+
+    def close(name: str) -> int:
+        while True:
+            top, start = stack.pop()
+            opened[top] -= 1
+            if top == name:
+                return start
+
+    for i, token in enumerate(tokens):
+        name = (token[3] or "").lower()
+        if name not in SKIPPED and name not in CONTAINERS:
+            continue
+        if token[2]:
+            if opened[name]:
+                start = close(name)
+                if name in SKIPPED:
+                    spans[start] = i
+        elif name in ("svg", "math") and token[4].endswith("/"):
+            spans[i] = i
+        else:
+            if name in UNNESTED and opened[name]:
+                close(name)
+            stack.append((name, i))
+            opened[name] += 1
+    return spans
+
+
 def blocks_of(page: str) -> list[tuple[str, float, int]]:
     """Text blocks in page order: text, share of its words in links, zone."""
     found: list[tuple[str, float, int]] = []
     parts: list[str] = []
     linked: list[str] = []
     stack = [("", 0, False)]
-    in_link = False
+    in_link = unclosed = False
 
     def end() -> None:
         if parts:
@@ -123,9 +165,16 @@ def blocks_of(page: str) -> list[tuple[str, float, int]]:
             parts.clear()
             linked.clear()
 
-    for token in _TOKENS.finditer(page):
+    tokens = list(_TOKENS.finditer(page))
+    spans, last = _skipped_spans(tokens), -1
+    for i, token in enumerate(tokens):
+        last = max(last, spans.get(i, -1))
+        if i <= last:
+            continue
         _, closing, name, attributes, text = token.groups()
         if text is not None:
+            if unclosed:
+                continue
             parts.append(text)
             if in_link:
                 linked.append(text)
@@ -135,8 +184,11 @@ def blocks_of(page: str) -> list[tuple[str, float, int]]:
                 in_link = not closing
             elif name == "br":
                 parts.append(" ")
+            elif name in SKIPPED:
+                unclosed = not closing  # its text ends with the block at the latest
             elif name in BLOCKS:
                 end()
+                unclosed = False
                 in_link = in_link and not closing
                 if name in CONTAINERS:
                     if not closing:

@@ -17,6 +17,12 @@ PAGES = {
     "hidden code": ("<article><script>var a = '<p>no</p>';</script><style>p{}</style><!-- <p>no</p> --><p>1 < 2 &lt; 3</p><p title='a > b'>x</p>", "1 < 2 < 3\n\nx"),
     "unclosed": ("<article><p><b>One<br><p>Two</p><script>never ends", "One\n\nTwo"),
     "ad first": (f"<div class=\"ad\">{PROSE}</div><article><p>Short.</p></article>", "Short."),
+    "no head end": (f"<html><head><title>t</title><meta charset=utf-8><body><article><p>{PROSE}</p></article>", PROSE),
+    "no head end, no body": (f"<head><title>t</title><article><p>{PROSE}</p></article>", PROSE),
+    "unclosed button": (f"<nav><button>Menu</nav><article><p>{PROSE}</p><button>Share<p>Last</p></article><button>Up</button>", f"{PROSE}\n\nLast"),
+    "unclosed noscript": (f"<noscript><img src=x><article><p>{PROSE}</p></article><noscript>No</noscript>", PROSE),
+    "drawings": (f"<nav><svg/><svg class='a' /></nav><article><p>{PROSE}<svg><title/><g><svg><text>No</text></svg></g><text>No</text></svg></p></article>", PROSE),
+    "kept out": (f"<article><button><div>No</div></button><noscript></div>No</noscript><object><object>No</object>No</object><p>{PROSE}</p></article>", PROSE),
     "empty": ("", ""), "null": (None, ""), "no text": ("<article></article>", ""),
 }
 
