@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -106,6 +107,30 @@ def test_ordered_text_is_likelier_than_shuffled(spark):
 
 
 def test_words_around_stay_within_their_text():
-    around = masked_lm.WindowNetwork.around(np.array([1, 2, 3, 4, 5], np.int32), np.array([2, 0, 3]))
-    edge = masked_lm.CLASSES
+    edge = 8
+    around = masked_lm.WindowNetwork(edge).around(np.array([1, 2, 3, 4, 5]), np.array([2, 0, 3]))
     assert around.T.tolist() == [[edge, edge, 2, edge], [edge, 1, edge, edge], [edge, edge, 4, 5], [edge, 3, 5, edge], [3, 4, edge, edge]]
+
+
+def test_each_word_is_predicted_from_its_own_neighbours(spark):
+    rng = random.Random(3)
+    pairs = [(f"left{i}q", f"right{i}q") for i in range(150)]  # same endings and frequencies
+    texts = [(i, " ".join(w for _ in range(40) for w in rng.choice(pairs))) for i in range(400)]
+    right = [w for pair in pairs for w in pair]
+    wrong = [w for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1]) for w in (a, b)]
+    rows = spark.createDataFrame(texts + [(500, " ".join(right)), (501, " ".join(wrong))], "doc_id long, text string")
+    got = {r.doc_id: r.per_word for r in masked_lm.score(rows, masked_lm.fit(rows.where("doc_id < 500"))).collect()}
+    assert got[500] > got[501] + 0.5
+
+
+def test_counts_of_rare_words_are_exact(spark, monkeypatch):
+    monkeypatch.setattr(masked_lm, "VECTORS", 1)
+    texts = [(i, " ".join(f"w{k}" for k in range(300) if i % (1 + k % 7) == 0)) for i in range(84)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    model = masked_lm.fit(rows)
+    model.weights[:] = 0
+    one = spark.createDataFrame([(k, f"w{k}") for k in range(300)] + [(300, "unseen")], "doc_id long, text string")
+    counts = Counter(w for _, t in texts for w in t.split())
+    want = {k: np.log(max(1, counts[w]) / (counts.total() + 1)) for k, w in one.collect()}
+    got = {r.doc_id: r.log_likelihood for r in masked_lm.score(one, model).collect()}
+    assert len(got) == 301 and all(abs(got[k] - want[k]) < 1e-4 for k in want)
