@@ -142,12 +142,13 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_distance: int =
 def keep_first(documents: DataFrame, shingle: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The first document of each group of near duplicates, with all its columns.
 
-    Rows that repeat both its id and its text are the same document and stay.
+    Of rows that repeat both its id and its text, one stays.
     """
     first = near_duplicates(documents, shingle, max_distance).where("is_first").select("doc_id", "text_hash")
     rows = documents.select(F.struct("*").alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
-    return rows.join(first.hint("merge"), same, "left_semi").select("row.*")
+    kept = rows.join(first.hint("merge"), same, "left_semi")
+    return kept.groupBy("row.doc_id", F.xxhash64("row.text")).agg(F.any_value("row").alias("row")).select("row.*")
 
 
 def hexadecimal(value: Column) -> Column:

@@ -100,6 +100,13 @@ def test_repeated_rows_missing_ids_and_no_rows_have_groups(spark):
         simhash.near_duplicates(rows, max_distance=7)
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    rows = frame(spark, [(None, "same text here")] * 3 + [(4, "other words indeed")] * 2 + [(5, "other words indeed")])
+    kept = simhash.keep_first(rows)
+    assert kept.columns == rows.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "same text here"), (4, "other words indeed")]
+
+
 def plain_repeats(texts, width):
     seen, kept = set(), {}
     for i, text in sorted(texts):
