@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_pairs, decontamination, html_text, language, line_chunks, masked_lm, quality, simhash, substrings, toxicity
+from marketlens.llm import byte_pairs, decontamination, hard_negatives, html_text, language, line_chunks, masked_lm, quality, resampling, simhash, substrings, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those whose words look like the benchmark's."""
+    drawn = resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), percent=10)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, with the labels of every seventh one moved on to test their effect."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.hard_negatives(rows, anchors="vec_id % 50 = 0")
