@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import byte_pairs, decontamination, hard_negatives, html_text, language, line_chunks, masked_lm, quality, resampling, simhash, substrings, toxicity
+from marketlens.llm import byte_pairs, decontamination, hard_negatives, html_text, language, line_chunks, masked_lm, quality, quality_classifier, resampling, simhash, substrings, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,10 @@ def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     rows = _table(spark, data_dir, "embeddings").withColumn("label", moved)
     return hard_negatives.hard_negatives(rows, anchors="vec_id % 50 = 0")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a model that has seen good examples from three of four folds, and no bad ones."""
+    labels = _table(spark, data_dir, "labels").where(_fold(4) != 2)
+    scored = quality_classifier.text_quality(_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
