@@ -133,3 +133,16 @@ def exact_mean(total: str | Column, count: str | Column) -> Column:
 def line_value(price: str | Column = "price", freight: str | Column = "freight_value") -> Column:
     """Price plus freight of an item line; NULL when either is NULL."""
     return col_(price) + col_(freight)
+
+
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds of a zone-free time since 1970, whatever the session time zone."""
+    c = col_(c)
+    minutes = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long") * 1440 + F.hour(c) * 60 + F.minute(c)
+    return minutes * F.lit(60_000_000) + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+
+
+def wall_clock(micros: str | Column) -> Column:
+    """The zone-free time that lies so many microseconds after 1970."""
+    seconds = (col_(micros).cast("decimal(18,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

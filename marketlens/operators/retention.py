@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import oracle_sql as osql
-from marketlens.functions.expressions import line_value, month_of, pct
+from marketlens.functions.expressions import SECONDS_PER_DAY, line_value, month_of, pct, seconds_between
 from marketlens.operators.model import delivered_orders
+from marketlens.operators.ranking import value_ranks
+from marketlens.operators.timeline import numbered
 from marketlens.sources.tables import Tables
 
 
@@ -210,3 +212,40 @@ SELECT cohort_month,
        CAST(coalesce(sum(order_spend), 0) AS DECIMAL(22,2)) AS spend
 FROM c GROUP BY 1, 2
 """
+
+
+def purchase_gaps(t: Tables) -> DataFrame:
+    """Days that people waited before their second, third and later delivered order: people, mean and median.
+
+    A person's orders count in order of purchase time, ties by order id.  The
+    medians are exact; no task holds all gaps of an order number.
+    """
+    orders = delivered_orders(t.orders).where("order_purchase_timestamp IS NOT NULL").select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("at"))
+    people = t.customers.where("customer_unique_id IS NOT NULL").select("customer_id", "customer_unique_id")
+    later = numbered(orders.join(people, "customer_id"), "customer_unique_id", "at", "order_id").where("number > 1")
+    gaps = later.groupBy(F.struct(F.col("number"), seconds_between("previous", "at").alias("gap")).alias("key")).agg(F.count(F.lit(1)).alias("people"))
+    ranks = value_ranks(gaps, "key", "people").select("key.*", "people", "rank")
+    total = ranks.groupBy(F.col("number").alias("order_number")).agg(
+        F.sum("people").alias("people"), F.min("rank").alias("first"), F.sum(F.col("gap") * F.col("people")).alias("seconds"))
+    last = F.col("rank") + F.col("r.people") - 1
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("rank") <= place) & (place <= last), F.col("gap")))
+
+    middle = [F.col("first") + F.floor((F.col("t.people") - 1) / 2), F.col("first") + F.floor(F.col("t.people") / 2)]
+    found = ranks.alias("r").join(total.alias("t"), F.col("number") == F.col("order_number")).groupBy("order_number", "t.people", "seconds").agg(
+        (at(middle[0]) + at(middle[1])).alias("both"))
+    return found.select(
+        "order_number", "people", (F.col("seconds") / F.col("people") / SECONDS_PER_DAY).alias("avg_gap_days"),
+        (F.col("both") / (2 * SECONDS_PER_DAY)).alias("median_gap_days"))
+
+
+PURCHASE_GAPS_SQL = f"""
+WITH o AS (SELECT c.customer_unique_id AS person, o.order_id, o.order_purchase_timestamp AS bought
+           FROM ({osql.DELIVERED_ORDERS}) o JOIN shop_customers c ON c.customer_id = o.customer_id
+           WHERE c.customer_unique_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL),
+g AS (SELECT row_number() OVER w AS order_number, date_diff('second', lag(bought) OVER w, bought) / 86400 AS gap
+      FROM o WINDOW w AS (PARTITION BY person ORDER BY bought, order_id))
+SELECT order_number, count(*) AS people, avg(gap) AS avg_gap_days, median(gap) AS median_gap_days
+FROM g WHERE order_number > 1 GROUP BY 1
+"""

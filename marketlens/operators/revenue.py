@@ -197,3 +197,32 @@ FROM ({osql.FACTS})
 WHERE month IS NOT NULL AND price IS NOT NULL AND freight_value IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def revenue_cube(facts: DataFrame) -> DataFrame:
+    """Revenue and distinct orders for every combination of month, buyer's state and category, with all subtotals.
+
+    ``by_month``, ``by_state`` and ``by_category`` say what a row is split by, so
+    that a missing state differs from a subtotal over states.  An order has one
+    month and one state, but may have several categories: orders are counted per
+    month and state, once with the category and once without, and those counts
+    add up to every subtotal.
+    """
+    split = ["month", "customer_state"]
+    category = "product_category_name"
+    cells = facts.groupingSets([[*split, category], split], *split, category).agg(
+        (F.grouping(category) == 0).alias("by_category"), F.sum("order_value").alias("revenue"), F.count_distinct("order_id").alias("orders"))
+    fixed = ["by_category", category]
+    sets = [[*fixed, *split], [*fixed, "month"], [*fixed, "customer_state"], fixed]
+    return cells.groupingSets(sets, *fixed, *split).agg(
+        (F.grouping("month") == 0).alias("by_month"), (F.grouping("customer_state") == 0).alias("by_state"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(23,2)").alias("revenue"), F.sum("orders").alias("orders"),
+    ).select("by_month", "by_state", "by_category", *split, category, "revenue", "orders")
+
+
+REVENUE_CUBE_SQL = f"""
+SELECT grouping(month) = 0 AS by_month, grouping(customer_state) = 0 AS by_state, grouping(product_category_name) = 0 AS by_category,
+       month, customer_state, product_category_name,
+       CAST(coalesce(sum(order_value), 0) AS DECIMAL(23,2)) AS revenue, count(DISTINCT order_id) AS orders
+FROM ({osql.FACTS}) GROUP BY CUBE (month, customer_state, product_category_name)
+"""

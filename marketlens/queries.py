@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import approx, delivery, followup, geography, learning, model, payments, quality, retention, revenue, rfm, sellers
-from marketlens.plans import jobs, reports
+from marketlens.operators import approx, delivery, events, followup, geography, learning, model, payments, quality, retention, revenue, rfm, sellers, timeline
+from marketlens.plans import buyers, jobs, reports
 from marketlens.session import computed_once, run_dir, work_dir
 from marketlens.streaming import runs as streaming_runs
 from marketlens.sources.tables import read_table, read_tables
@@ -385,3 +385,34 @@ def late_delivery_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def installment_due_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return followup.installment_due_calendar(_t(spark, data_dir))
+
+
+# --- what was known or under way at a moment -------------------------------------
+
+def seller_score_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.seller_score_at_purchase(_t(spark, data_dir))
+
+
+def parcels_on_the_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.parcels_on_the_way(_t(spark, data_dir))
+
+
+def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.purchase_gaps(_t(spark, data_dir))
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.revenue_cube(_facts(spark, data_dir))
+
+
+def buyers_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    days = buyers.add_days(_t(spark, data_dir), f"{run_dir(spark, 'buyers_in_period')}/days")
+    return buyers.buyers_in_ranges(days, buyers.trailing_ranges(days))
+
+
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.user_visits(spark.read.parquet(f"{data_dir}/events.parquet"))
+
+
+def event_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.event_properties(spark.read.parquet(f"{data_dir}/events.parquet"))

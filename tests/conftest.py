@@ -36,7 +36,7 @@ def small_dir() -> str:
 
 def duck_views(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SCHEMAS:
+    for name in [*SCHEMAS, "events"]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 
