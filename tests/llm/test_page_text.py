@@ -23,6 +23,15 @@ PAGES = {
     "unclosed noscript": (f"<noscript><img src=x><article><p>{PROSE}</p></article><noscript>No</noscript>", PROSE),
     "drawings": (f"<nav><svg/><svg class='a' /></nav><article><p>{PROSE}<svg><title/><g><svg><text>No</text></svg></g><text>No</text></svg></p></article>", PROSE),
     "kept out": (f"<article><button><div>No</div></button><noscript></div>No</noscript><object><object>No</object>No</object><p>{PROSE}</p></article>", PROSE),
+    "hidden in a class": (f"<article class='post hidden md:block'><p>{PROSE}</p></article>", PROSE),
+    "hidden in a title": (f'<article data-title="The hidden life of trees"><p>{PROSE}</p></article>', PROSE),
+    "hidden": (f"<article><p>{PROSE}</p><div hidden><p>{PROSE}</p></div><div style='display: none'>{PROSE}</div></article>", PROSE),
+    "form around the page": (f"<body><form action=x><div class=menu><a href=a>Home</a></div><div><h1>The day in town</h1><p>{PROSE}</p><p>{PROSE}</p></div></form>", f"The day in town\n\n{PROSE}\n\n{PROSE}"),
+    "longer names": (f"<div class='market-share'><p>{PROSE}</p></div><div class='social-history'><p>{PROSE}</p></div><section id='search-for-truth'><p>{PROSE}</p></section>", "\n\n".join([PROSE] * 3)),
+    "panel around the page": (f"<div class='modal'><div><p>{PROSE}</p><p>{PROSE}</p></div></div><div class=footer>All rights reserved.</div>", f"{PROSE}\n\n{PROSE}"),
+    "more comments than text": (f"<div><p>{PROSE}</p></div><div class='comments-list'>" + f"<p>{PROSE}</p>" * 9 + "</div>", PROSE),
+    "links in an article": (f"<article><h1>Head</h1><ul><li><a href=a>Share</a><li><a href=b>Print</a><li><a href=c>Mail</a></ul><p>{PROSE}</p><p><a href=d>A linked line</a></p><p>{PROSE}</p></article>",
+                            f"Head\n\n{PROSE}\n\nA linked line\n\n{PROSE}"),
     "empty": ("", ""), "null": (None, ""), "no text": ("<article></article>", ""),
 }
 
@@ -33,6 +42,13 @@ def test_pages(name):
     assert MainText()(page) == text
 
 
+def test_lengths_and_links_decide_without_names():
+    page = (f"<div><div><a href=a>Home</a></div><div><a href=b>News</a></div><div>Buy this today now.</div></div><div><div>A day in the town</div><div>{PROSE}</div>"
+            f"<div>It was late.</div><div>{PROSE}</div></div><div>All rights reserved 2024.</div>")
+    assert MainText()(page) == f"A day in the town\n\n{PROSE}\n\nIt was late.\n\n{PROSE}"
+    assert MainText().tree.feature < 6  # the names' hint is not asked first
+
+
 def test_long_and_odd_pages_in_spark(spark):
     pages = [*PAGES.values(), ("<article>" + "<p>word</p>" * 20000, "\n\n".join(["word"] * 20000)), ("<" * 50000, "")]
     rows = spark.createDataFrame([(i, p, "t") for i, (p, _) in enumerate(pages)], "page_id int, html string, text string")
