@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import heapq
+import re
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,88 +19,134 @@ from marketlens.llm.tokens import WordHashes, window_hashes
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.8
+#: So many words of an item in one piece count as contained, however long the item is.
+LONG_PIECE = 50
 #: Words of benchmark items that are compared in one pass over the texts.
 BLOCK_WORDS = 1_000_000
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 MATCHES = "array<struct<item_id: long, coverage: double>>"
 _TABLE_BITS = 22
+# Thai to Khmer, Japanese and Chinese are written without spaces; U+3000 to U+303F and U+FF00 to U+FF0F are their punctuation.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])|[\u3000-\u303f\uff00-\uff0f]")
+_MAYBE_UNSPACED = re.compile(rb"[\xe0\xe1\xe3-\xe9\xef\xf0]")
 
 
 def _words(text: bytes | None) -> list[bytes]:
-    """Words without ASCII case and punctuation."""
-    return text.lower().translate(None, PUNCTUATION).split() if text else []
+    """Words without ASCII case and punctuation; in scripts without spaces, every character is one."""
+    if not text:
+        return []
+    if _MAYBE_UNSPACED.search(text):
+        text = _UNSPACED.sub(lambda m: f" {m[1] or ''} ", text.decode("utf-8", "replace")).encode("utf-8", "replace")
+    return text.lower().translate(None, PUNCTUATION).split()
 
 
-def tiled_words(text: np.ndarray, item: np.ndarray, hits: np.ndarray, width: int) -> int:
-    """Words of ``item`` that greedy string tiling finds in ``text``.
+def common_runs(text: np.ndarray, item: np.ndarray, width: int) -> np.ndarray:
+    """Longest runs of equal window hashes: their lengths in words, and where they start in the item and in the text.
 
-    ``hits`` are pairs of starts whose windows of ``width`` words have the same
-    hash.  Neighbouring hits form maximal matches; the longest one whose words
-    are free on both sides becomes a tile, until none of ``width`` words is left.
+    A run begins where the windows before differ and ends where the next ones
+    do.  Only those places are kept, so a text that repeats itself takes no more
+    memory than it has runs.
     """
-    diagonal = hits[:, 0] - hits[:, 1]
-    hits = hits[np.lexsort((hits[:, 0], diagonal))]
-    diagonal = hits[:, 0] - hits[:, 1]
-    opens = np.flatnonzero((np.diff(diagonal, prepend=diagonal[0] - 1) != 0) | (np.diff(hits[:, 0], prepend=-2) != 1))
-    runs = np.diff(opens, append=len(hits)) + width - 1
-    queue = [(-n, i, t) for n, (t, i) in zip(runs.tolist(), hits[opens].tolist()) if np.array_equal(text[t: t + n], item[i: i + n])]
+    order = np.argsort(text, kind="stable")
+    low, high = (np.searchsorted(text[order], item, side) for side in ("left", "right"))
+    edges = ([], [])
+    for i in np.flatnonzero(high > low):
+        at = order[low[i]: high[i]]
+        for found, step, last in ((edges[0], -1, (0, 0)), (edges[1], 1, (len(item) - 1, len(text) - 1))):
+            if i == last[0]:
+                outer = at
+            else:
+                outer = at[(at == last[1]) | (text[np.clip(at + step, 0, len(text) - 1)] != item[i + step])]
+            found.append(np.column_stack([outer - i, outer]))
+    if not edges[0]:
+        return np.empty((0, 3), np.int64)
+    begins, ends = (rows[np.lexsort((rows[:, 1], rows[:, 0]))] for rows in map(np.concatenate, edges))
+    return np.column_stack([ends[:, 1] - begins[:, 1] + width, begins[:, 1] - begins[:, 0], begins[:, 1]])
+
+
+def tiles(text: np.ndarray, item: np.ndarray, runs: np.ndarray, width: int) -> list[int]:
+    """Lengths of the tiles that greedy string tiling lays over ``item`` with words of ``text``.
+
+    The longest run whose words are free on both sides becomes a tile, until
+    no free run of ``width`` words is left.
+    """
+    queue = [(-n, i, t) for n, i, t in runs.tolist()]
     heapq.heapify(queue)
-    used_item, used_text = np.zeros(len(item), bool), set()
+    free_item, free_text, laid = np.ones(len(item), bool), np.ones(len(text), bool), []
     while queue:
         n, i, t = heapq.heappop(queue)
-        free = [not used_item[i + k] and t + k not in used_text for k in range(-n)]
-        if all(free):
-            used_item[i: i - n] = True
-            used_text.update(range(t, t - n))
+        free = free_item[i: i - n] & free_text[t: t - n]
+        if not free.any() or not np.array_equal(text[t: t - n], item[i: i - n]):  # equal hashes may have different words
+            continue
+        if free.all():
+            free_item[i: i - n] = free_text[t: t - n] = False
+            laid.append(-n)
+            if np.diff(np.flatnonzero(~free_item), prepend=-1, append=len(item)).max() <= width:
+                break
             continue
         edges = np.flatnonzero(np.diff(free, prepend=False, append=False)).tolist()
         for a, b in zip(edges[::2], edges[1::2]):
             if b - a >= width:
                 heapq.heappush(queue, (a - b, i + a, t + a))
-    return int(used_item.sum())
+    return laid
 
 
 class Items:
-    """Benchmark items with an index of their word windows."""
+    """Benchmark items with an index of their word windows.
+
+    An item with fewer words than a window is one window of its own length.
+    """
 
     def __init__(self, rows: list[tuple[int, bytes]], width: int = SEED_WORDS, coverage: float = MIN_COVERAGE):
         known = WordHashes()
         self.width, self.coverage = width, coverage
         self.ids = [i for i, _ in rows]
         self.words = [known.of(_words(text)) for _, text in rows]
-        seeds = [window_hashes(words, width) for words in self.words]
-        hashes = np.concatenate([np.empty(0, np.uint64), *seeds])
+        self.short: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for k, words in enumerate(self.words):
+            if 0 < len(words) < width:
+                self.short[len(words)][words.tobytes()].append(k)
+        self.windows = [window_hashes(words, width) for words in self.words]
+        hashes = np.concatenate([np.empty(0, np.uint64), *self.windows])
         order = np.argsort(hashes, kind="stable")
         self.seeds = hashes[order]
-        self.item = np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])[order]
-        self.start = np.concatenate([np.empty(0, np.int64), *(np.arange(len(s)) for s in seeds)])[order]
+        self.item = np.repeat(np.arange(len(self.windows)), [len(s) for s in self.windows])[order]
+        self.start = np.concatenate([np.empty(0, np.int64), *(np.arange(len(s)) for s in self.windows)])[order]
         self.present = np.zeros(1 << _TABLE_BITS, bool)
         self.present[self.seeds >> np.uint64(64 - _TABLE_BITS)] = True
+        self.short_seeds = {n: np.unique([window_hashes(np.frombuffer(w, np.uint64), n)[0] for w in found]) for n, found in self.short.items()}
+
+    def _short_items(self, words: np.ndarray) -> Iterator[int]:
+        for n, seeds in self.short_seeds.items():
+            at = np.flatnonzero(np.isin(window_hashes(words, n), seeds))
+            for found in {words[t: t + n].tobytes() for t in at}:
+                yield from self.short[n].get(found, ())
 
     def found_in(self, words: np.ndarray) -> list[dict]:
-        """Items of which tiles from the text cover the required share."""
+        """Items of which tiles from the text cover the required share or make up a long piece."""
+        found = [{"item_id": self.ids[k], "coverage": 1.0} for k in self._short_items(words)]
         hashes = window_hashes(words, self.width)
-        at = np.flatnonzero(self.present[hashes >> np.uint64(64 - _TABLE_BITS)])
-        low = np.searchsorted(self.seeds, hashes[at], "left")
-        count = np.searchsorted(self.seeds, hashes[at], "right") - low
+        seen = np.unique(hashes[self.present[hashes >> np.uint64(64 - _TABLE_BITS)]])
+        low = np.searchsorted(self.seeds, seen, "left")
+        count = np.searchsorted(self.seeds, seen, "right") - low
         if not count.any():
-            return []
+            return found
         entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-        pairs = np.column_stack([np.repeat(at, count), self.start[entry]])
-        item = self.item[entry]
-        order = np.argsort(item, kind="stable")
-        bounds = np.flatnonzero(np.diff(item[order], prepend=-1, append=-1))
-        found = []
+        entry = entry[np.argsort(self.item[entry], kind="stable")]
+        bounds = np.flatnonzero(np.diff(self.item[entry], prepend=-1, append=-1))
         for a, b in zip(bounds[:-1], bounds[1:]):
-            k = item[order[a]]
-            target, hits = self.words[k], pairs[order[a:b]]
+            k = self.item[entry[a]]
+            target = self.words[k]
             needed = self.coverage * len(target)
             # No tiling covers more than the item's windows that occur anywhere in the text.
             covered = np.zeros(len(target) + self.width, bool)
             for step in range(self.width):
-                covered[hits[:, 1] + step] = True
-            if covered.sum() >= needed and (tiled := tiled_words(words, target, hits, self.width)) >= needed:
-                found.append({"item_id": self.ids[k], "coverage": tiled / len(target)})
+                covered[self.start[entry[a:b]] + step] = True
+            if covered.sum() < min(needed, LONG_PIECE):
+                continue
+            laid = tiles(words, target, common_runs(hashes, self.windows[k], self.width), self.width)
+            if sum(laid) >= needed or max(laid, default=0) >= LONG_PIECE:
+                found.append({"item_id": self.ids[k], "coverage": sum(laid) / len(target)})
         return found
 
 
@@ -128,17 +177,25 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` as ``row`` and, for each, the benchmark items it contains as ``matches``.
 
     An item counts as contained when tiles of at least five words cover 80% of
-    its words, in any order, without regard to ASCII case and punctuation.
-    Items of fewer than five words have no tile and are never found.  The items
-    are compared in blocks of bounded size, one pass over the texts for each.
+    its words, in any order, or when LONG_PIECE of its words stand in one piece,
+    without regard to ASCII case and punctuation.  Shorter items must occur as
+    they are.  In scripts without spaces, characters count as words.  Null and
+    empty texts contain nothing; repeated rows and null ids stay as they are.
+
+    The items are compared in blocks of bounded size, one pass over the texts for
+    each.  Between passes only the matches are kept, by a digest of the text.
     """
-    found = documents.select(F.struct("*").alias("row"), F.array().cast(MATCHES).alias("matches"))
-    for number, rows in enumerate(_blocks(benchmark, BLOCK_WORDS)):
-        if number:
-            found = stored(found, "matches")
-        matches = _search(documents.sparkSession.sparkContext.broadcast(rows))(F.col("row.text").cast("binary"))
-        found = found.select("row", F.concat("matches", matches).alias("matches"))
-    return found
+    blocks = _blocks(benchmark, BLOCK_WORDS)
+    first = next(blocks, [])
+    matches = lambda rows: _search(documents.sparkSession.sparkContext.broadcast(rows))(F.col("text").cast("binary"))
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    digest = F.sha2("text", 256).alias("digest")
+    passes = [stored(documents.select(digest, matches(block).alias("found")).where(F.size("found") > 0), "matches") for block in blocks]
+    if not passes:
+        return rows.select("row", matches(first).alias("matches"))
+    earlier = reduce(DataFrame.union, passes).select("digest", F.explode("found").alias("found")).groupBy("digest").agg(F.collect_set("found").alias("found"))
+    joined = rows.select("row", digest, matches(first).alias("matches")).join(earlier, "digest", "left")
+    return joined.select("row", F.concat("matches", F.coalesce("found", F.array().cast(MATCHES))).alias("matches"))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from marketlens.llm import decontamination as d
+from marketlens.llm.tokens import WordHashes
 
 rng = random.Random(3)
 ITEMS = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(40))) for i in range(30)] + [(30, "too short"), (31, None), (32, "again " * 20)]
+ITEMS += [(33, "東京は日本の首都であり、世界最大の都市の一つです。"), (34, " ".join(f"w{rng.randrange(3000)}" for _ in range(200))), (35, "Yes!")]
 
 
 def around(text):
@@ -23,7 +26,9 @@ def texts():
     return [
         (1, around(ITEMS[2][1]), [2]), (2, around(reordered), [4]), (3, around(" ".join(words[:20])), []),
         (4, around(ITEMS[5][1].upper().replace(" ", ", ")), [5]), (5, around(ITEMS[6][1]) + around(ITEMS[7][1]), [6, 7]),
-        (6, None, []), (7, "", []), (8, "too short", []), (9, "again " * 500, [32]), (10, around(""), []),
+        (6, None, []), (7, "", []), (8, "It is TOO short.", [30]), (9, "again " * 500, [32]), (10, around(""), []),
+        (11, "昨日、" + ITEMS[33][1] + "と言った。", [33]), (12, ITEMS[33][1][:6], []), (13, around(" ".join(ITEMS[34][1].split()[20:170])), [34]),
+        (14, around("yes"), [35]), (15, "short too", []),
     ]
 
 
@@ -65,6 +70,15 @@ def test_tiling_matches_plain_search():
         local = random.Random(trial)
         item = [local.randrange(4) for _ in range(24)]
         text = [local.randrange(4) for _ in range(40)]
-        hits = [(t, i) for t in range(len(text) - 2) for i in range(len(item) - 2) if text[t:t + 3] == item[i:i + 3]]
-        if hits:
-            assert d.tiled_words(np.array(text), np.array(item), np.array(hits), 3) == plain_tiling(text, item, 3)
+        hashes = [np.array([hash(tuple(words[k:k + 3])) for k in range(len(words) - 2)]) for words in (text, item)]
+        assert sum(d.tiles(np.array(text), np.array(item), d.common_runs(*hashes, 3), 3)) == plain_tiling(text, item, 3)
+
+
+def test_repetitive_texts_take_little_memory():
+    items = d.Items([(1, b"again " * 500), (2, b"a b " * 250), (3, b"again " * 250 + b"other " * 250)])
+    words = WordHashes().of(b"again ".split() * 100_000)
+    tracemalloc.start()
+    found = items.found_in(words)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [f["item_id"] for f in found] == [1, 3] and peak < 200e6
