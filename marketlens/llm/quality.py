@@ -105,8 +105,13 @@ def ledger(documents: DataFrame) -> DataFrame:
     text without words fails only ``few_words``.
     """
     measured = documents.select("doc_id", measures(F.col("text")).alias("m")).select("doc_id", "m.*")
-    failures = [F.when(F.expr(rule), 1 << bit).otherwise(0) for bit, rule in enumerate(RULES.values())]
-    return measured.withColumn("failures", sum(failures[1:], failures[0]))
+    return measured.withColumn("failures", failure_bits())
+
+
+def failure_bits() -> Column:
+    """A bit per rule that the measures of a row fail."""
+    bits = [F.when(F.expr(rule), 1 << bit).otherwise(0) for bit, rule in enumerate(RULES.values())]
+    return sum(bits[1:], bits[0])
 
 
 def fails(failures: Column, mask: int) -> Column:
@@ -116,7 +121,7 @@ def fails(failures: Column, mask: int) -> Column:
 def kept_documents(documents: DataFrame, policy: Policy = CURRENT) -> DataFrame:
     """The rows that a policy does not reject, with their own columns only."""
     measured = documents.select(F.struct("*").alias("row"), measures(F.col("text")).alias("m")).select("row", "m.*")
-    return measured.where(" AND ".join(f"NOT ({RULES[rule]})" for rule in policy.rules)).select("row.*")
+    return measured.where(~fails(failure_bits(), policy.mask)).select("row.*")
 
 
 def ablation(entries: DataFrame, policy: Policy = CURRENT) -> DataFrame:
