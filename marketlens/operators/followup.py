@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +24,27 @@ FROM orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2
 """
 
 
-def register_views(t: Tables) -> None:
-    """Name the seven tables, with typed times, for SQL statements of the session."""
-    for name, table in t.by_name().items():
-        typed(table, name).createOrReplaceTempView(VIEW_NAMES[name])
+@contextmanager
+def named_tables(t: Tables) -> Iterator[None]:
+    """Name the seven tables, with typed times, for SQL statements; the session's own views come back afterwards."""
+    spark = t.orders.sparkSession
+    own = {name: spark.table(name) for name in VIEW_NAMES.values() if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary}
+    try:
+        for name, table in t.by_name().items():
+            typed(table, name).createOrReplaceTempView(VIEW_NAMES[name])
+        yield
+    finally:
+        for name in VIEW_NAMES.values():
+            if name in own:
+                own[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 def sql_question(t: Tables, statement: str = WHEN_PEOPLE_BUY) -> DataFrame:
     """What a statement over the typed tables returns; by default, orders per weekday (Monday is 1) and hour."""
-    register_views(t)
-    return t.orders.sparkSession.sql(statement)
+    with named_tables(t):
+        return t.orders.sparkSession.sql(statement)  # names are bound here, not when rows are read
 
 
 def review_lag_effect(t: Tables, prompt_days: int = PROMPT_DAYS) -> DataFrame:

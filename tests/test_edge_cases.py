@@ -7,6 +7,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import queries as Q
 from marketlens.functions.expressions import parse_time
 from marketlens.operators import delivery, geography, model, payments, retention, revenue, rfm, sellers
 from marketlens.operators.ranking import quantile_bin, value_ranks
@@ -259,3 +260,11 @@ def test_seller_delivery_outliers_against_own_state(spark):
     assert rows[0].revenue == pytest.approx(110.0)
     # one line fewer than the minimum keeps s1 off the list
     assert delivery.seller_delivery_outliers(model.order_facts(t), min_lines=11).count() == 0
+
+
+def test_sql_questions_leave_own_views_alone(spark, small_dir):
+    spark.range(3).createOrReplaceTempView("orders")
+    rows = Q.sql_question(spark, small_dir, "SELECT count(*) AS n FROM orders JOIN customers USING (customer_id)")
+    assert spark.table("orders").count() == 3 and not spark.catalog.tableExists("customers")
+    assert rows.first().n > 3
+    spark.catalog.dropTempView("orders")
