@@ -31,12 +31,12 @@ def follow_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     """
     customer, promised, delivered, alerted = state.get if state.exists else (None, None, None, False)
     for rows in batches:
-        bought = rows[rows["event"] == "purchased"]
-        if promised is None and len(bought):
-            first = bought.sort_values(["promised", "customer_id"]).iloc[0]
-            customer, promised = first["customer_id"], int(first["promised"])
-        for at in rows.loc[rows["event"] == "delivered", "at"]:
-            delivered = int(at) if delivered is None else min(delivered, int(at))
+        # Most orders have one or two events at a time: plain values are faster here than frames.
+        for event, buyer, at, date in zip(*(rows[name].tolist() for name in ("event", "customer_id", "at", "promised"))):
+            if event == "purchased" and promised is None:
+                customer, promised = buyer, int(date)
+            elif event == "delivered":
+                delivered = int(at) if delivered is None else min(delivered, int(at))
     if promised is None:
         state.update((None, None, delivered, False))
         return
