@@ -24,6 +24,8 @@ from marketlens.functions.expressions import (
     seconds_between,
 )
 from marketlens.operators.model import delivered_orders
+from marketlens.operators.ranking import values_at
+from marketlens.session import computed_once
 from marketlens.sources.tables import Tables
 
 # Bucket labels in order and the upper edge (in days, inclusive) of the first three.
@@ -33,6 +35,13 @@ LATE = "3. Late (1 to 3 days)"
 VERY_LATE = "4. Late (3+ days)"
 EDGES = (-3, 0, 3)
 
+# Steps of a delivery with the times that begin and end them.
+STAGES = (
+    ("approval", "order_purchase_timestamp", "order_approved_at"),
+    ("handover", "order_approved_at", "order_delivered_carrier_date"),
+    ("transit", "order_delivered_carrier_date", "order_delivered_customer_date"),
+)
+
 
 def bucket_of_seconds(secs: str | Column) -> Column:
     """Fractional-day bucket from exact seconds; NULL lateness is the last bucket."""
@@ -137,6 +146,36 @@ def state_delivery_delay(t: Tables) -> DataFrame:
     )
 
 
+def delivery_stage_times(orders: DataFrame) -> DataFrame:
+    """Days spent in each stage of a delivery, per whole-day lateness bucket: where late orders lose their time.
+
+    An order counts in every stage whose two times it has; a stage that ends
+    before it begins has negative days.  Mean, median and interpolated 90th
+    percentile are exact: they come from the number of orders per second of
+    length, ranked over all tasks.
+    """
+    orders = delivered_orders(orders)
+    late = floor_days("order_estimated_delivery_date", "order_delivered_customer_date")
+    stages = F.array(*(F.struct(F.lit(name).alias("stage"), seconds_between(a, b).alias("secs")) for name, a, b in STAGES))
+    spent = orders.select(bucket_of_days(late).alias("delivery_status"), F.inline(stages)).where("delivery_status IS NOT NULL AND secs IS NOT NULL")
+    group = ["delivery_status", "stage"]
+    counts = computed_once(spent.groupBy(*group, "secs").agg(F.count(F.lit(1)).alias("orders")))
+
+    def place(q: float) -> Column:
+        return F.lit(q) * (F.col("n") - 1)
+
+    quantiles = {"median_days": 0.5, "p90_days": 0.9}
+    found = values_at(counts, group, "secs", "orders", {
+        f"{name}_{side.__name__}": side(place(q)) for name, q in quantiles.items() for side in (F.floor, F.ceil)})
+    means = counts.groupBy(*group).agg((F.sum(F.col("secs") * F.col("orders")) / F.sum("orders") / SECONDS_PER_DAY).alias("avg_days"))
+
+    def days(name: str, q: float) -> Column:
+        low, high = F.col(f"{name}_floor"), F.col(f"{name}_ceil")
+        return ((low + (place(q) - F.floor(place(q))) * (high - low)) / SECONDS_PER_DAY).alias(name)
+
+    return found.join(means, group).select(*group, F.col("n").alias("orders"), "avg_days", *(days(name, q) for name, q in quantiles.items()))
+
+
 def monthly_late_delivery_share(orders: DataFrame) -> DataFrame:
     """Share of fully dated delivered orders arriving after the promised time, per month."""
     d = delivered_orders(orders).where(
@@ -322,3 +361,16 @@ SELECT s.seller_id, s.seller_state, s.lines, s.late / s.lines AS late_share, st.
 FROM s JOIN st ON s.seller_state IS NOT DISTINCT FROM st.seller_state
 WHERE s.lines >= {OUTLIER_MIN_LINES} AND 100 * (s.late * st.state_lines - st.state_late * s.lines) >= {round(100 * OUTLIER_EXCESS)} * s.lines * st.state_lines
 """
+
+DELIVERY_STAGE_TIMES_SQL = f"""
+WITH o AS (SELECT *, floor(date_diff('second', order_estimated_delivery_date, order_delivered_customer_date) / 86400) AS late
+           FROM ({osql.DELIVERED_ORDERS})),
+s AS (SELECT late, 'approval' AS stage, order_purchase_timestamp AS a, order_approved_at AS b FROM o
+      UNION ALL SELECT late, 'handover', order_approved_at, order_delivered_carrier_date FROM o
+      UNION ALL SELECT late, 'transit', order_delivered_carrier_date, order_delivered_customer_date FROM o),
+d AS (SELECT CASE WHEN late <= -3 THEN '{EARLY}' WHEN late <= 0 THEN '{ON_TIME}' WHEN late <= 3 THEN '{LATE}' ELSE '{VERY_LATE}' END AS delivery_status,
+             stage, date_diff('second', a, b) / 86400 AS days
+      FROM s WHERE late IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL)
+SELECT delivery_status, stage, count(*) AS orders, avg(days) AS avg_days, quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days
+FROM d GROUP BY 1, 2
+"""

@@ -12,11 +12,13 @@ from marketlens.functions import oracle_sql as osql
 from marketlens.functions.expressions import SECONDS_PER_DAY, is_delivered, month_of, parse_time, seconds_between
 from marketlens.operators.delivery import DELIVERY_BUCKETS_SQL, delivery_buckets
 from marketlens.operators.model import delivered_orders, first_review
+from marketlens.session import computed_once
 from marketlens.sources.raw import typed
 from marketlens.sources.tables import VIEW_NAMES, Tables
 
 RETURN_DAYS = 180
 PROMPT_DAYS = 30
+LOW_SCORE = 2
 
 WHEN_PEOPLE_BUY = """
 SELECT weekday(order_purchase_timestamp) + 1 AS weekday, hour(order_purchase_timestamp) AS hour, count(*) AS orders
@@ -112,6 +114,49 @@ def installment_due_calendar(t: Tables) -> DataFrame:
         F.count_if(split).alias("installments_due"))
 
 
+def category_pairs(t: Tables) -> DataFrame:
+    """Categories that the same people buy, in one order or several, with how much oftener than by chance (``lift``).
+
+    Only people who bought two categories or more count.  People with the same
+    categories are counted together before pairs are formed, so the work grows
+    with the different combinations, and nobody adds more than one row to them.
+    """
+    orders = t.orders.where(is_delivered()).select("order_id", "customer_id")
+    people = t.customers.where("customer_unique_id IS NOT NULL").select("customer_id", "customer_unique_id")
+    products = t.products.where("product_category_name IS NOT NULL").select("product_id", "product_category_name")
+    bought = t.items.select("order_id", "product_id").join(orders, "order_id").join(people, "customer_id").join(products, "product_id")
+    baskets = bought.groupBy("customer_unique_id").agg(F.array_sort(F.collect_set("product_category_name")).alias("categories"))
+    baskets = computed_once(baskets.where(F.size("categories") > 1).groupBy("categories").agg(F.count("*").alias("people")))
+    each = baskets.select(F.explode("categories").alias("category"), "people").groupBy("category").agg(F.sum("people").alias("people"))
+    first = baskets.select("categories", "people", F.posexplode("categories").alias("at", "category_a"))
+    both = first.select("people", "category_a", F.explode(F.slice("categories", F.col("at") + 2, F.size("categories"))).alias("category_b"))
+    pairs = both.groupBy("category_a", "category_b").agg(F.sum("people").alias("people_both"))
+    for side in "ab":
+        pairs = pairs.join(each.select(F.col("category").alias(f"category_{side}"), F.col("people").alias(f"people_{side}")), f"category_{side}")
+    everyone = baskets.agg(F.sum("people")).scalar()
+    lift = F.col("people_both").cast("double") * everyone / (F.col("people_a").cast("double") * F.col("people_b"))
+    return pairs.select("category_a", "category_b", "people_both", "people_a", "people_b", lift.alias("lift"))
+
+
+def complaint_words(reviews: DataFrame) -> DataFrame:
+    """Per word of the review messages: reviews with it, those with a low score, and how much oftener it meets one (``lift``).
+
+    A word is a run of letters and combining marks, in lower case.  Reviews
+    without a score or a word do not count; rows with the same ``line_no`` are
+    copies and count once.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all("review_comment_message", F.lit(r"([\p{L}\p{M}]+)")), F.lower))
+    used = reviews.where("review_score IS NOT NULL").select("line_no", (F.col("review_score") <= LOW_SCORE).alias("low"), words.alias("words"))
+    used = used.where(F.size("words") > 0).groupBy("line_no").agg(F.min(F.struct("low", "words")).alias("r")).select("r.*")
+    # The empty word stands for every review, so that one pass counts words and reviews.
+    counts = computed_once(
+        used.select("low", F.explode(F.array_append("words", F.lit(""))).alias("word"))
+        .groupBy("word").agg(F.count("*").alias("reviews"), F.count_if("low").alias("low_reviews")))
+    share = F.col("low_reviews") / F.col("reviews")
+    overall = counts.where("word = ''").select(F.nullif(share, F.lit(0.0))).scalar()
+    return counts.where("word != ''").select("word", "reviews", "low_reviews", share.alias("low_share"), (share / overall).alias("lift"))
+
+
 WHEN_PEOPLE_BUY_SQL = f"""
 SELECT isodow(p)::INT AS weekday, hour(p)::INT AS hour, count(*) AS orders
 FROM (SELECT {osql.ts('order_purchase_timestamp')} AS p FROM shop_orders) WHERE p IS NOT NULL GROUP BY 1, 2
@@ -166,3 +211,27 @@ SELECT strftime(date_trunc('month', approved) + to_months(CAST(later AS INT)), '
        count(*) FILTER (WHERE n > 1) AS installments_due
 FROM due GROUP BY 1
 """
+
+CATEGORY_PAIRS_SQL = """
+WITH bought AS (
+  SELECT DISTINCT c.customer_unique_id AS person, p.product_category_name AS category
+  FROM shop_orders o JOIN shop_customers c USING (customer_id) JOIN order_items i USING (order_id) JOIN products p USING (product_id)
+  WHERE o.order_status = 'delivered' AND c.customer_unique_id IS NOT NULL AND p.product_category_name IS NOT NULL),
+several AS (SELECT * FROM bought WHERE person IN (SELECT person FROM bought GROUP BY 1 HAVING count(*) > 1)),
+each AS (SELECT category, count(*) AS people FROM several GROUP BY 1),
+pairs AS (SELECT a.category AS category_a, b.category AS category_b, count(*) AS people_both
+          FROM several a JOIN several b ON a.person = b.person AND a.category < b.category GROUP BY 1, 2)
+SELECT category_a, category_b, people_both, a.people AS people_a, b.people AS people_b,
+       people_both * (SELECT count(DISTINCT person) FROM several) / (a.people * b.people) AS lift
+FROM pairs JOIN each a ON a.category = category_a JOIN each b ON b.category = category_b
+"""
+
+COMPLAINT_WORDS_SQL = f"""
+WITH used AS (
+  SELECT DISTINCT line_no, review_score <= {LOW_SCORE} AS low, regexp_extract_all(review_comment_message, '[\\p{{L}}\\p{{M}}]+') AS words
+  FROM order_reviews WHERE review_score IS NOT NULL AND regexp_matches(review_comment_message, '[\\p{{L}}\\p{{M}}]')),
+found AS (SELECT DISTINCT line_no, low, lower(unnest(words)) AS word FROM used)
+SELECT word, count(*) AS reviews, count(*) FILTER (WHERE low) AS low_reviews, count(*) FILTER (WHERE low) / count(*) AS low_share,
+       count(*) FILTER (WHERE low) / count(*) / nullif((SELECT count(*) FILTER (WHERE low) / count(*) FROM used), 0) AS lift
+FROM found GROUP BY 1
+"""

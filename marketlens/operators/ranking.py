@@ -74,6 +74,24 @@ def quantile_bin(rank: Column | str, n: Column | str, bins: int) -> Column:
     return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), b)).cast("int")
 
 
+def values_at(counts: DataFrame, groups: list[str], key: str, weight: str, positions: dict[str, Column]) -> DataFrame:
+    """Per group, the values of ``key`` at given positions among its rows in ascending order.
+
+    ``counts`` has one row per group and distinct key, held by ``weight`` rows;
+    ``positions`` names whole numbers from 0, as expressions of ``n``, the
+    group's number of rows.  Neither groups nor keys may be NULL.  One row per
+    group is sent to every task, so groups are labels or calendar months, never
+    ids; a group may hold any share of the rows.
+    """
+    keyed = counts.select(F.struct(*groups, key).alias("_key"), weight)
+    ranked = value_ranks(keyed, "_key", weight).select("_key.*", weight, "rank")
+    sizes = ranked.groupBy(*groups).agg(F.min("rank").alias("_start"), F.sum(weight).alias("n"))
+    first = F.col("rank") - F.col("_start")
+    found = ranked.join(F.broadcast(sizes), groups)
+    return found.groupBy(*groups, "n").agg(*(
+        F.max(F.when((p >= first) & (p < first + F.col(weight)), F.col(key))).alias(name) for name, p in positions.items()))
+
+
 def exact_quantile(df: DataFrame, column: str, q: float) -> DataFrame:
     """One-row DataFrame ``quantile``: linear interpolation between order statistics.
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators import cleaning, model, rfm, sellers
+from marketlens.operators import cleaning, migration, model, rfm, sellers
 from marketlens.plans.store import read_version, write_version
 from marketlens.session import computed_once, ensure_checkpoint_dir
 from marketlens.sources.tables import Tables
@@ -72,6 +72,15 @@ def write_reactivation_list(t: Tables, out_base: str) -> DataFrame:
     return read_version(t.orders.sparkSession, write_version(people, out_base), people.schema)
 
 
+def segment_migration(t: Tables, out_base: str, first: str = migration.FIRST_MONTH, last: str = migration.LAST_MONTH) -> DataFrame:
+    """Write every person's segment per month as a table; return how many people moved between which segments."""
+    facts = computed_once(model.order_facts(t, with_dimensions=False).select(
+        "order_id", "customer_unique_id", "order_purchase_timestamp", "order_value", "month"))
+    segments = migration.monthly_segments(facts, first, last)
+    path = write_version(segments.hint("rebalance", "month"), out_base, partition_by=["month"])
+    return migration.segment_migration(read_version(t.orders.sparkSession, path, segments.schema))
+
+
 def write_clean_tables(t: Tables, out_base: str) -> DataFrame:
     """Write the seven clean tables and one of rows without an order; return what changed in each.
 

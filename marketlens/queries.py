@@ -416,3 +416,21 @@ def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_properties(spark.read.parquet(f"{data_dir}/events.parquet"))
+
+
+# --- what to change ----------------------------------------------------------------
+
+def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_stage_times(read_table(spark, data_dir, "shop_orders"))
+
+
+def category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.category_pairs(_t(spark, data_dir))
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return followup.complaint_words(read_table(spark, data_dir, "order_reviews"))
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.segment_migration(_t(spark, data_dir), work_dir(spark, "segment_migration"))
