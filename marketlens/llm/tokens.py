@@ -7,7 +7,7 @@ import xxhash
 
 # Odd, so that it has an inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 1 << 64)
+OTHER_BASE = 0xC2B2AE3D27D4EB4F
 CACHED_WORDS = 300_000
 #: Longer words are hashed each time, so that the memory for known words is bounded.
 CACHED_BYTES = 64
@@ -43,7 +43,7 @@ class Powers:
         return self.values[:n]
 
 
-_UP, _DOWN = Powers(BASE), Powers(INVERSE)
+_POWERS = {base: (Powers(base), Powers(pow(base, -1, 1 << 64))) for base in (BASE, OTHER_BASE)}
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -51,15 +51,16 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.split() if text else []
 
 
-def window_hashes(tokens: np.ndarray, width: int) -> np.ndarray:
+def window_hashes(tokens: np.ndarray, width: int, base: int = BASE) -> np.ndarray:
     """Hash of every window of ``width`` token hashes, in order of its start.
 
-    Differences of one running sum of ``token * BASE**position`` give each
+    Differences of one running sum of ``token * base**position`` give each
     window's polynomial; the inverse power moves it to position 0.
     """
     n = len(tokens) - width + 1
     if n <= 0:
         return np.empty(0, np.uint64)
+    up, down = _POWERS[base]
     sums = np.zeros(len(tokens) + 1, np.uint64)
-    np.cumsum(tokens * _UP.first(len(tokens)), dtype=np.uint64, out=sums[1:])
-    return (sums[width:] - sums[:n]) * _DOWN.first(n)
+    np.cumsum(tokens * up.first(len(tokens)), dtype=np.uint64, out=sums[1:])
+    return (sums[width:] - sums[:n]) * down.first(n)

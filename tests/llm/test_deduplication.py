@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -121,10 +122,11 @@ def plain_repeats(texts, width):
     return kept
 
 
-@pytest.mark.parametrize("group,counted", [(1_000_000, 16 << 20), (300, 500)])
-def test_repeated_windows_match_plain_search(spark, monkeypatch, group, counted):
+@pytest.mark.parametrize("group,counted,dealt", [(1_000_000, 16 << 20, 2048), (300, 500, 2048), (300, 500, 4)])
+def test_repeated_windows_match_plain_search(spark, monkeypatch, group, counted, dealt):
     monkeypatch.setattr(substrings, "READ_WORDS", group)
     monkeypatch.setattr(substrings, "COUNTED_BYTES", counted)
+    monkeypatch.setattr(substrings, "DEALT_PARTS", dealt)
     texts = odd_texts()
     result = substrings.remove_repeats(frame(spark, texts)).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in result} == plain_repeats(texts, 20)
@@ -132,6 +134,17 @@ def test_repeated_windows_match_plain_search(spark, monkeypatch, group, counted)
         assert sum(s.last - s.first + 1 for s in r.spans) == r.n_removed
 
 
+def test_equal_hashes_of_different_words_are_no_repeat():
+    hashes, checksums = np.array([5, 5, 7, 5, 5], np.uint64), np.array([1, 2, 1, 1, 2], np.uint32)
+    assert substrings.later_windows(hashes, checksums, np.array([3, 1, 0, 2, 4])).tolist() == [True, False, False, False, True]
+
+
+def test_a_very_long_text_that_repeats_itself(spark):
+    passage = " ".join(f"w{i}" for i in range(1000))
+    rows = frame(spark, [(1, " ".join([passage] * 1200)), (2, "x " + passage)])
+    assert sorted((r.doc_id, r.n_removed) for r in substrings.remove_repeats(rows).collect()) == [(1, 1_199_000), (2, 1000)]
+
+
 def test_windows_of_repeated_rows_and_missing_ids(spark):
     passage = " ".join(f"w{i}" for i in range(25))
     rows = frame(spark, [(5, passage), (5, passage), (9, "start " + passage), (None, passage + " end"), (6, None)])
