@@ -10,6 +10,7 @@ from math import isqrt
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ LEAST_STEPS = 100
 HELD_WORDS = 500_000
 #: Vectors that are averaged together.
 BLOCK = 512
+#: Copies that meet in one task; more are averaged in three rounds, enough for 16 million tasks.
+COPIES = 256
 
 
 class WordIds(dict):
@@ -208,14 +211,16 @@ class MaskedModel:
 
 
 def _mean(table: pa.Table) -> pa.Table:
-    """Mean of the copies of a block of vectors, each weighted by how often its task met the word."""
+    """Mean of some copies of a block of vectors, each weighted by how often its tasks met the word."""
     total, seen = 0, 0
     for weights, met in zip(table["weights"], table["seen"]):
         met = np.frombuffer(met.as_py(), np.int64)
-        total = total + np.frombuffer(weights.as_py(), np.float16).reshape(2, len(met), HIDDEN).astype(np.float64) * met[:, None]
+        weights = weights.as_py()
+        kind = np.dtype(f"f{len(weights) // (2 * len(met) * HIDDEN)}")  # tasks send half the digits that means have
+        total = total + np.frombuffer(weights, kind).reshape(2, len(met), HIDDEN).astype(np.float64) * met[:, None]
         seen = seen + met
-    return pa.table({"block": table["block"][:1], "weights": pa.array([(total / np.maximum(seen, 1)[:, None]).astype(np.float32).tobytes()], pa.binary()),
-                     "seen": pa.array([seen.tobytes()], pa.binary())})
+    return pa.table({"block": table["block"][:1], "task": table["task"][:1], "seen": pa.array([seen.tobytes()], pa.binary()),
+                     "weights": pa.array([(total / np.maximum(seen, 1)[:, None]).astype(np.float32).tobytes()], pa.binary())})
 
 
 def fit(documents: DataFrame) -> MaskedModel:
@@ -223,7 +228,8 @@ def fit(documents: DataFrame) -> MaskedModel:
 
     Each task trains a copy of one initial network on its own texts.  A
     vector's result is the start plus the mean change of its copies, weighted
-    by how often each task has met the word.
+    by how often each task has met the word.  Copies are averaged a bounded
+    number at a time.
     """
     counts = word_counts(documents)
     words = vocabulary(counts)
@@ -231,7 +237,7 @@ def fit(documents: DataFrame) -> MaskedModel:
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
-        known, net = words.ids(), WindowNetwork(words.edge)
+        known, net, task = words.ids(), WindowNetwork(words.edge), TaskContext.get().partitionId()
         for batch in batches:
             for ids, lengths in _groups(batch.column(0), known):
                 vectors = words.vectors(ids)
@@ -241,11 +247,14 @@ def fit(documents: DataFrame) -> MaskedModel:
             for block, at in enumerate(range(0, change.shape[1], BLOCK)):
                 if net.seen[at: at + BLOCK].any():
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([block], pa.int32()), pa.array([change[:, at: at + BLOCK].tobytes()], pa.binary()), pa.array([net.seen[at: at + BLOCK].tobytes()], pa.binary())],
-                        ["block", "weights", "seen"])
+                        [pa.array([block], pa.int32()), pa.array([task], pa.int32()),
+                         pa.array([net.seen[at: at + BLOCK].tobytes()], pa.binary()), pa.array([change[:, at: at + BLOCK].tobytes()], pa.binary())],
+                        ["block", "task", "seen", "weights"])
 
-    kind = "block int, weights binary, seen binary"
+    kind = "block int, task int, seen binary, weights binary"
     copies = documents.select(F.col("text").cast("binary")).mapInArrow(learn, kind)
+    for together in (COPIES, COPIES * COPIES):
+        copies = copies.groupBy("block", F.floor(F.col("task") / together)).applyInArrow(_mean, kind)
     weights = WindowNetwork(words.edge).weights
     for block, change in copies.groupBy("block").applyInArrow(_mean, kind).select("block", "weights").collect():
         weights[:, block * BLOCK: (block + 1) * BLOCK] += np.frombuffer(change, np.float32).reshape(2, -1, HIDDEN)

@@ -106,6 +106,15 @@ def test_ordered_text_is_likelier_than_shuffled(spark):
     assert masked_lm.score(rows.limit(0), masked_lm.fit(rows.limit(0))).count() == 0
 
 
+def test_copies_averaged_in_rounds_give_one_model(spark, monkeypatch):
+    rng = random.Random(2)
+    texts = [(i, " ".join(rng.choice(["red", "green", "blue", "grey"]) for _ in range(60))) for i in range(120)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").repartition(12, "doc_id")
+    at_once = masked_lm.fit(rows).weights
+    monkeypatch.setattr(masked_lm, "COPIES", 3)
+    assert np.abs(masked_lm.fit(rows).weights - at_once).max() < 1e-4
+
+
 def test_words_around_stay_within_their_text():
     edge = 8
     around = masked_lm.WindowNetwork(edge).around(np.array([1, 2, 3, 4, 5]), np.array([2, 0, 3]))
