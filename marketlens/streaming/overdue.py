@@ -2,74 +2,95 @@
 
 The stream has a row per event of an order: ``order_id``, ``event`` (``purchased``
 or ``delivered``), ``event_time`` and, with the purchase, ``customer_id`` and
-``promised``.  Each open order keeps its promised date as state, with a timer on
-the clock of the events themselves.
+``promised``.  The clock is the latest event time so far.
+
+Each micro-batch joins its events to the orders still open and writes one folder,
+``<out>/batch-<id>``, with its alerts, the orders left open and the clock.  The
+next batch goes on from there.  All orders are followed by one grouping, so the
+time for a batch grows with its events and the open orders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketlens.functions.expressions import epoch_micros, wall_clock
+from marketlens.plans.store import file_system, latest_version, write_version
 
 ALERTS = "order_id string, customer_id string, overdue_since timestamp_ntz"
-_FOUND = "order_id string, customer_id string, promised long"
-_STATE = "customer_id string, promised long, delivered long, alerted boolean"
+_OPEN = "order_id string, customer_id string, promised timestamp_ntz, delivered timestamp_ntz, alerted boolean"
 
 
-def follow_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in an order's new events, or its timer; yield its alert once it is overdue.
+def follow_orders(known: DataFrame, events: DataFrame, clock: datetime | None) -> DataFrame:
+    """Open orders after their new ``events``, with ``overdue``, ``alerted`` (before now) and ``delivered``.
 
-    An order that arrived leaves no state.  A delivery that comes before its
-    purchase waits for it; repeated events change nothing.
-    """
-    customer, promised, delivered, alerted = state.get if state.exists else (None, None, None, False)
-    for rows in batches:
-        # Most orders have one or two events at a time: plain values are faster here than frames.
-        for event, buyer, at, date in zip(*(rows[name].tolist() for name in ("event", "customer_id", "at", "promised"))):
-            if event == "purchased" and promised is None:
-                customer, promised = buyer, int(date)
-            elif event == "delivered":
-                delivered = int(at) if delivered is None else min(delivered, int(at))
-    if promised is None:
-        state.update((None, None, delivered, False))
-        return
-    passed = state.hasTimedOut or promised < state.getCurrentWatermarkMs() * 1000
-    overdue = passed if delivered is None else delivered > promised
-    if overdue and not alerted:
-        yield pd.DataFrame({"order_id": [key[0]], "customer_id": [customer], "promised": [promised]})
-    if delivered is not None:
-        state.remove()
-        return
-    state.update((customer, promised, None, overdue))
-    if not overdue:
-        state.setTimeoutTimestamp(-(-promised // 1000))
-
-
-def overdue_orders(events: DataFrame, delay: str = "1 millisecond") -> DataFrame:
-    """Alerts ``order_id, customer_id, overdue_since``, one per order, once an event is later than the promised date.
-
-    A later delivery does not take the alert back.  The clock is the latest event
-    time less ``delay``.  Spark drops events that reach the stream behind the
-    clock, so set ``delay`` to how far they may be out of order.
+    A delivery that comes before its purchase waits for it; repeated events
+    change nothing.  The first purchase event of an order counts.
     """
-    timed = events.withColumn("clock", F.timestamp_micros(epoch_micros("event_time"))).withWatermark("clock", delay)
-    rows = timed.select("order_id", "customer_id", "event", "clock", epoch_micros("event_time").alias("at"), epoch_micros("promised").alias("promised"))
-    found = rows.groupBy("order_id").applyInPandasWithState(follow_order, _FOUND, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    return found.select("order_id", "customer_id", wall_clock("promised").alias("overdue_since"))
+    def purchase(fresh: bool, at) -> F.Column:
+        return F.when(F.col("promised").isNotNull(), F.struct(F.lit(fresh).alias("fresh"), at.alias("at"), "promised", "customer_id"))
+
+    before = known.select("order_id", purchase(False, F.lit(None).cast("timestamp_ntz")).alias("purchase"), "delivered", "alerted")
+    new = events.select(
+        "order_id", F.when(F.col("event") == "purchased", purchase(True, F.col("event_time"))).alias("purchase"),
+        F.when(F.col("event") == "delivered", F.col("event_time")).alias("delivered"), F.lit(False).alias("alerted"))
+    orders = before.unionByName(new).groupBy("order_id").agg(
+        F.min("purchase").alias("purchase"), F.min("delivered").alias("delivered"), F.bool_or("alerted").alias("alerted"))
+    rows = orders.select("order_id", "purchase.customer_id", "purchase.promised", "delivered", "alerted")
+    passed = F.col("promised") < F.lit(clock).cast("timestamp_ntz")
+    overdue = F.when(F.col("delivered").isNull(), passed).otherwise(F.col("delivered") > F.col("promised"))
+    return rows.withColumn("overdue", F.coalesce(overdue, F.lit(False)))
+
+
+def _part(spark: SparkSession, folder: str | None, kind: str, schema: str) -> DataFrame:
+    """The rows of one kind that a batch wrote; none before the first batch."""
+    if folder is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, kind string").parquet(folder).where(F.col("kind") == kind).drop("kind")
+
+
+def _batch(out_path: str, batch_id: int) -> str:
+    return f"{out_path.rstrip('/')}/batch-{batch_id:09d}"
 
 
 def start_overdue_alerts(events: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Append alerts to a Parquet table, each exactly once; a restart goes on from ``checkpoint``."""
-    return (overdue_orders(events).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_path))
+    """Write alerts, one per order, once an event is later than the promised date; a restart goes on from ``checkpoint``.
+
+    A later delivery does not take the alert back.  A batch that runs again
+    after a stop starts from the same open orders, and one that was complete is
+    not written again, so each alert appears exactly once.
+    """
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if latest_version(spark, _batch(out_path, batch_id)):
+            return
+        last = latest_version(spark, _batch(out_path, batch_id - 1)) if batch_id else None
+        if batch_id and last is None:
+            raise FileNotFoundError(f"{out_path} lacks the batch before {batch_id}")
+        times = batch.select("event_time").unionByName(_part(spark, last, "clock", _OPEN).select(F.col("promised").alias("event_time")))
+        clock = times.agg(F.max("event_time")).first()[0]
+        orders = follow_orders(_part(spark, last, "open", _OPEN), batch, clock)
+        is_open = F.col("promised").isNull() | F.col("delivered").isNull()
+        kinds = F.array_compact(F.array(F.when(F.col("overdue") & ~F.col("alerted"), "alert"), F.when(is_open, "open")))
+        rows = orders.select(
+            "order_id", "customer_id", "promised", "delivered", (F.col("alerted") | F.col("overdue")).alias("alerted"), F.explode(kinds).alias("kind"))
+        now = spark.range(1).select(
+            *[F.lit(clock if name == "promised" else None).cast(kind).alias(name) for name, kind in rows.drop("kind").dtypes], F.lit("clock").alias("kind"))
+        write_version(rows.unionByName(now), _batch(out_path, batch_id), partition_by=["kind"])
+
+    return (events.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def alerts_so_far(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(ALERTS).parquet(out_path)
+    """All alerts of the complete batches."""
+    fs, path = file_system(spark, out_path)
+    batches = [s.getPath().toString() for s in fs.listStatus(path)] if fs.exists(path) else []
+    folders = [folder for folder in (latest_version(spark, batch) for batch in batches) if folder]
+    alerts = [f"{folder}/kind=alert" for folder in folders]
+    found = [folder for folder in alerts if fs.exists(file_system(spark, folder)[1])]
+    if not found:
+        return spark.createDataFrame([], ALERTS)
+    return spark.read.schema(_OPEN).parquet(*found).select("order_id", "customer_id", F.col("promised").alias("overdue_since"))

@@ -39,6 +39,19 @@ def test_one_alert_per_overdue_order(spark, tmp_path, parts):
     assert sorted(map(tuple, overdue.alerts_so_far(spark, f"{tmp_path}/alerts").collect())) == sorted(want)
 
 
+def test_orders_are_followed_together_and_late_events_count(spark, tmp_path, capsys):
+    schema = "order_id string, customer_id string, event string, event_time timestamp_ntz, promised timestamp_ntz"
+    day = lambda n: START + timedelta(days=n)
+    rows = [("a", "ca", "purchased", day(0), day(5)), ("b", "cb", "purchased", day(9), day(20)),
+            ("c", "cc", "purchased", day(1), day(3)), ("a", None, "delivered", day(8), None)]
+    _stream(spark, tmp_path, rows, schema, 2, lambda s: run_to_end(overdue.start_overdue_alerts(s, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint")))
+    got = overdue.alerts_so_far(spark, f"{tmp_path}/alerts").collect()
+    assert sorted(map(tuple, got)) == [("a", "ca", day(5)), ("c", "cc", day(3))]
+    known = spark.createDataFrame([], "order_id string, customer_id string, promised timestamp_ntz, delivered timestamp_ntz, alerted boolean")
+    overdue.follow_orders(known, spark.createDataFrame(rows, schema), day(9)).explain()
+    assert "Pandas" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_rates_and_late_rows_make_up_the_input(spark, tmp_path, parts):
     rng = random.Random(5)
