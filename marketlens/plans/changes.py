@@ -6,9 +6,7 @@ occurs three times before and once after is removed twice.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from marketlens.sources.tables import Tables
@@ -20,11 +18,18 @@ KEYS = {
 }
 
 
-def row_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every distinct row of either load with its number in each: ``rows_before`` and ``rows_after``."""
+SUMMARY = "table_name string, rows_before long, rows_after long, rows_added long, rows_removed long, keys_changed long"
+
+
+def row_counts(before: DataFrame, after: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Every distinct row of either load with its number in each: ``rows_before`` and ``rows_after``.
+
+    With ``keys``, rows are dealt out by these columns, so that a grouping by key needs no second exchange.
+    """
     columns = before.columns
     both = before.select(*columns, F.lit(1).alias("rows_before"), F.lit(0).alias("rows_after")).unionByName(
         after.select(*columns, F.lit(0).alias("rows_before"), F.lit(1).alias("rows_after")))
+    both = both.repartition(*keys) if keys else both
     return both.groupBy(*columns).agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
 
 
@@ -41,23 +46,33 @@ def apply_changes(before: DataFrame, changed: DataFrame) -> DataFrame:
     return left.select(*columns, F.explode(F.sequence(F.lit(1), F.col("change")))).drop("col")
 
 
-def summary(name: str, counts: DataFrame) -> DataFrame:
-    """One row with a table's size in both loads, rows added and removed, and keys in both whose rows differ."""
+def _with_key_totals(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """``counts`` with ``key_changed``: 1 on one row of each key that both loads have with different rows, else 0."""
+    key = Window.partitionBy(*keys)
+    both = (F.sum("rows_before").over(key) > 0) & (F.sum("rows_after").over(key) > 0)
+    differs = F.max((F.col("rows_before") != F.col("rows_after")).cast("int")).over(key) > 0
+    one = F.row_number().over(key.orderBy(*keys)) == 1
+    return counts.withColumn("key_changed", (both & differs & one).cast("int"))
+
+
+def write_changes(name: str, before: DataFrame, after: DataFrame, path: str) -> tuple:
+    """Write a table's changed rows to ``path``; return its name, its size in both loads, rows added and removed, and changed keys.
+
+    Both loads are dealt out once, by key, and everything is counted while the changes are written.
+    """
+    keys, seen = KEYS[name], Observation()
     change = F.col("rows_after") - F.col("rows_before")
-    by_key = counts.groupBy(*KEYS[name]).agg(
-        F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"),
-        F.sum(F.greatest(change, F.lit(0))).alias("rows_added"), F.sum(F.greatest(-change, F.lit(0))).alias("rows_removed"))
-    changed = (F.col("rows_before") > 0) & (F.col("rows_after") > 0) & (F.col("rows_added") + F.col("rows_removed") > 0)
-    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("rows_before", "rows_after", "rows_added", "rows_removed")]
-    return by_key.agg(*totals, F.count_if(changed).alias("keys_changed")).select(F.lit(name).alias("table_name"), "*")
+    totals = {
+        "rows_before": F.col("rows_before"), "rows_after": F.col("rows_after"), "rows_added": F.greatest(change, F.lit(0)),
+        "rows_removed": F.greatest(-change, F.lit(0)), "keys_changed": F.col("key_changed")}
+    counts = _with_key_totals(row_counts(before, after, keys), keys).observe(
+        seen, *[F.coalesce(F.sum(value), F.lit(0)).cast("long").alias(total) for total, value in totals.items()])
+    changes(counts.drop("key_changed")).write.parquet(path)
+    return name, *(seen.get[total] for total in totals)
 
 
 def load_changes(before: Tables, after: Tables, path: str) -> DataFrame:
     """Write the changed rows of each table to ``<path>/<table>`` and return one summary row per table."""
     later = after.by_name()
-    rows = []
-    for name, table in before.by_name().items():
-        counts = row_counts(table, later[name])
-        changes(counts).write.parquet(f"{path}/{name}")
-        rows.append(summary(name, counts))
-    return reduce(DataFrame.unionByName, rows)
+    rows = [write_changes(name, table, later[name], f"{path}/{name}") for name, table in before.by_name().items()]
+    return before.orders.sparkSession.createDataFrame(rows, SUMMARY)
