@@ -24,8 +24,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _digest(text: Column) -> Column:
-    """The first half of the SHA-256 of a text's bytes."""
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+    """A hash that brings possible copies together; only their bytes decide."""
+    return F.xxhash64(text)
+
+
+def _joined(text: Column, first: Column, last: Column) -> Column:
+    """The lines from ``first`` to ``last`` as they stand in the text."""
+    return F.array_join(F.slice(text, first, last - first + 1), "\n")
 
 
 def _chunks(lines: Column) -> Column:
@@ -40,7 +45,7 @@ def _chunks(lines: Column) -> Column:
     end it, so that paragraphs stay apart where a passage between them goes.
     """
     def piece(text: Column, first: Column, last: Column) -> list[Column]:
-        return [first.alias("first"), last.alias("last"), _digest(F.array_join(F.slice(text, first, last - first + 1), "\n")).alias("digest")]
+        return [first.alias("first"), last.alias("last"), _digest(_joined(text, first, last)).alias("digest")]
 
     def pairs(text: Column, places: Column) -> Column:
         return F.transform(F.slice(places, 2, F.size(places)), lambda last, i: F.struct(*piece(text, places[i], last)))
@@ -66,11 +71,6 @@ def _chunks(lines: Column) -> Column:
     return _let(lines, of_text)
 
 
-def _first_copies(pieces: DataFrame) -> DataFrame:
-    """``digest, kept`` of pieces that occur more than once; ``kept`` is the first place by doc_id (nulls first) and position."""
-    return pieces.groupBy("digest").agg(F.min("at").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
-
-
 def _is_later() -> Column:
     """Whether the piece at ``at`` comes after its first copy and shares no line with it."""
     overlaps = F.col("at.id").eqNullSafe(F.col("kept.id")) & (F.col("at.key") == F.col("kept.key")) & (F.col("at.first") <= F.col("kept.last"))
@@ -83,6 +83,24 @@ def _split(documents: DataFrame) -> DataFrame:
         F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("doc_id", "text").alias("key"), F.split("text", "\n").alias("lines"))
 
 
+def _later_copies(documents: DataFrame, pieces: DataFrame, name: str) -> DataFrame:
+    """``key, first, last`` of the pieces (``digest, at``) that are, byte for byte, copies of an earlier one.
+
+    Pieces that share their digest are cut out of their texts again and grouped
+    by their bytes.  The first copy is the first place by doc_id (nulls first)
+    and position.
+    """
+    shared = stored(pieces.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest"), f"shared_{name}")
+    wanted = pieces.join(shared.hint("merge"), "digest").groupBy("at.key").agg(F.collect_set(F.struct("at.first", "at.last")).alias("places"))
+    texts = _split(documents).select("id", "key", "lines").join(stored(wanted, f"wanted_{name}").hint("merge"), "key")
+    cut = texts.select("id", "key", "lines", F.explode("places").alias("place")).select(
+        _joined(F.col("lines"), F.col("place.first"), F.col("place.last")).alias("piece"), F.struct("id", "key", "place.first", "place.last").alias("at"))
+    compared = stored(cut, f"compared_{name}")
+    first = compared.groupBy("piece").agg(F.min("at").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = compared.join(stored(first, f"first_{name}").hint("merge"), "piece").where(_is_later())
+    return stored(later.select("at.key", "at.first", "at.last").distinct(), f"later_{name}")
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """Lines in runs of at least two with text that an earlier text, or an earlier part of the text, has byte for byte.
 
@@ -90,21 +108,21 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     and text.  The first copy by doc_id (nulls first) and position is not
     listed, nor is a copy that shares a line with it.
 
-    Whole chunks are compared first.  Only chunks that no earlier text has, and
+    Hashes find possible copies and their bytes are compared.  Whole chunks are compared first.  Only chunks that no earlier text has, and
     the edges of the others, are then compared pair by pair, which finds runs
     that hold no whole chunk and the ends of those that do.
     """
     at = lambda piece: F.struct("id", "key", piece["first"].alias("first"), piece["last"].alias("last")).alias("at")
     chunks = _split(documents).where(F.col("lines").isNotNull()).select("id", "key", F.explode(_chunks(F.col("lines"))).alias("chunk"))
     chunks = stored(chunks.select("chunk.digest", at(F.col("chunk")), "chunk.pairs"), "line_chunks")
-    first = stored(_first_copies(chunks.where("at.first < at.last")), "first_chunks")
-    left = F.filter("pairs", lambda pair: ~F.col("gone") | (pair["last"] > F.col("at.last")))
-    settled = chunks.join(first.hint("merge"), "digest", "left").withColumn("gone", _is_later())
-    settled = stored(settled.select("at", "gone", left.alias("pairs")), "settled_chunks")
-    pairs = settled.select("at.id", "at.key", F.explode("pairs").alias("pair")).select("pair.digest", at(F.col("pair")))
-    later = pairs.join(stored(_first_copies(pairs), "first_pairs").hint("merge"), "digest").where(_is_later())
-    found = later.select("at").union(settled.where("gone").select("at"))
-    return found.groupBy("at.key").agg(F.flatten(F.collect_set(F.sequence("at.first", "at.last"))).alias("places"))
+    gone = _later_copies(documents, chunks.where("at.first < at.last"), "chunks")
+    left = F.filter("pairs", lambda pair: F.col("end").isNull() | (pair["last"] > F.col("end")))
+    settled = chunks.select("at", "pairs", "at.key", "at.first").join(
+        gone.select("key", "first", F.col("last").alias("end")).hint("merge"), ["key", "first"], "left")
+    pairs = stored(settled.select("at", F.explode(left).alias("pair")).select("pair.digest", F.struct(
+        "at.id", "at.key", "pair.first", "pair.last").alias("at")), "line_pairs")
+    found = _later_copies(documents, pairs, "pairs").union(gone)
+    return found.groupBy("key").agg(F.flatten(F.collect_set(F.sequence("first", "last"))).alias("places"))
 
 
 def _without_repeats(documents: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from marketlens.llm import line_chunks
 
 SCHEMA = "doc_id long, text string, key string, spans int, lines int"
@@ -80,3 +82,8 @@ def test_blank_lines_keep_paragraphs_apart(spark):
     made = [(i, f"one {i}\n\n \t\n\ntwo {i}\n\nshared a\n\n\nshared b\n\nthree {i}") for i in range(3)]
     want = {i: text if i == 0 else text.replace("shared a\n\n\nshared b\n", "") for i, text in made}
     assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(frame(spark, made)).collect()} == want
+
+
+def test_lines_stay_where_only_hashes_are_equal(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "_digest", lambda text: F.length(text) % 3)
+    assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(frame(spark, texts())).collect()} == plain(texts())
