@@ -23,7 +23,7 @@ from marketlens.functions.expressions import (
     round_ratio,
     seconds_between,
 )
-from marketlens.operators.model import delivered_orders
+from marketlens.operators.model import buyer_orders, delivered_orders
 from marketlens.operators.ranking import values_at
 from marketlens.session import computed_once
 from marketlens.sources.tables import Tables
@@ -129,9 +129,14 @@ def delivery_score_gap(satisfaction: DataFrame) -> DataFrame:
     )
 
 
-def state_delivery_delay(t: Tables) -> DataFrame:
+def state_delivery_delay(t: Tables, buyers: DataFrame | None = None) -> DataFrame:
     """Per customer state: distinct orders, mean fractional days vs estimate and mean score."""
-    rows = _dated_review_rows(t).join(t.customers.select("customer_id", "customer_state"), "customer_id")
+    buyers = buyer_orders(t) if buyers is None else buyers
+    orders = buyers.where(F.col("has_buyer") & F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id", "customer_state",
+        seconds_between("order_estimated_delivery_date", "order_delivered_customer_date").alias("secs"),
+    )
+    rows = orders.join(t.reviews.select("order_id", "review_score"), "order_id")
     agg = rows.groupBy("customer_state").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum("secs").alias("_secs"),

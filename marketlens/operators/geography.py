@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import oracle_sql as osql
 from marketlens.functions.expressions import line_value, money_cents, round_money, round_ratio
 from marketlens.operators.delivery import bucket_of_days, bucket_sql
-from marketlens.operators.model import delivered_orders
+from marketlens.operators.model import buyer_orders
 from marketlens.operators.sellers import review_totals
 from marketlens.session import computed_once
 from marketlens.sources.tables import Tables
@@ -30,11 +30,11 @@ def interstate_revenue_flow(facts: DataFrame) -> DataFrame:
     )
 
 
-def state_revenue_share(t: Tables, n: int = 15) -> DataFrame:
+def state_revenue_share(t: Tables, n: int = 15, buyers: DataFrame | None = None) -> DataFrame:
     """Top ``n`` customer states by revenue over item x review pairs, with share of all states."""
-    orders = delivered_orders(t.orders).select("order_id", "customer_id")
+    buyers = buyer_orders(t) if buyers is None else buyers
     rows = (
-        orders.join(t.customers.select("customer_id", "customer_state"), "customer_id")
+        buyers.where("has_buyer").select("order_id", "customer_state")
         .join(review_totals(t.reviews), "order_id")
         .join(t.items.select("order_id", "price", "freight_value"), "order_id")  # last, so that a hot order can be split
     )

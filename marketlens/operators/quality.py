@@ -72,11 +72,15 @@ def column_profile(t: Tables) -> DataFrame:
 
 
 def identity_audit(customers: DataFrame) -> DataFrame:
-    """Per-order customer ids against real people (``customer_unique_id``)."""
+    """Per-order customer ids against real people (``customer_unique_id``).
+
+    The two distinct counts run apart: together they would send every row twice.
+    """
+    people = customers.agg(F.count_distinct("customer_unique_id")).scalar()
     return customers.agg(
         F.count("customer_id").alias("total_customer_id_rows"),
         F.count_distinct("customer_id").alias("distinct_customer_ids"),
-        F.count_distinct("customer_unique_id").alias("distinct_real_customers"),
+        people.alias("distinct_real_customers"),
     )
 
 

@@ -14,21 +14,20 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import oracle_sql as osql
 from marketlens.functions.expressions import SECONDS_PER_DAY, line_value, month_of, pct, seconds_between
-from marketlens.operators.model import delivered_orders
+from marketlens.operators.model import buyer_orders, delivered_orders
 from marketlens.operators.ranking import value_ranks
 from marketlens.operators.timeline import numbered
 from marketlens.sources.tables import Tables
 
 
-def _delivered_people(t: Tables) -> DataFrame:
-    orders = delivered_orders(t.orders).select("order_id", "customer_id", "order_purchase_timestamp")
-    people = t.customers.select("customer_id", "customer_unique_id", "customer_state")
-    return orders.join(people, "customer_id").where(F.col("customer_unique_id").isNotNull())
+def _delivered_people(t: Tables, buyers: DataFrame | None = None) -> DataFrame:
+    buyers = buyer_orders(t) if buyers is None else buyers
+    return buyers.where(F.col("has_buyer") & F.col("customer_unique_id").isNotNull())
 
 
-def customer_order_counts(t: Tables) -> DataFrame:
+def customer_order_counts(t: Tables, buyers: DataFrame | None = None) -> DataFrame:
     """Distinct delivered orders per person."""
-    return _delivered_people(t).groupBy("customer_unique_id").agg(
+    return _delivered_people(t, buyers).groupBy("customer_unique_id").agg(
         F.count_distinct("order_id").alias("order_count")
     )
 
@@ -67,20 +66,20 @@ def _month_index(month: F.Column) -> F.Column:
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
 
 
-def monthly_cohort_retention(t: Tables) -> DataFrame:
+def monthly_cohort_retention(t: Tables, buyers: DataFrame | None = None) -> DataFrame:
     """People of each first-purchase month buying in each later month.
 
-    The first month comes from a window partitioned by person, so no task
-    holds more than one person's orders at a time; the cohort size is then
-    taken over the small aggregated (cohort, offset) rows.
+    A person's distinct months are gathered in one grouping, and the first of
+    them is the cohort; the cohort size is then taken over the small
+    aggregated (cohort, offset) rows.
     """
-    rows = (
-        _delivered_people(t)
+    people = (
+        _delivered_people(t, buyers)
         .where(F.col("order_purchase_timestamp").isNotNull())
-        .select("customer_unique_id", month_of("order_purchase_timestamp").alias("month"))
-        .distinct()
+        .groupBy("customer_unique_id")
+        .agg(F.collect_set(month_of("order_purchase_timestamp")).alias("months"))
     )
-    rows = rows.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
+    rows = people.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     rows = rows.withColumn(
         "month_offset", (_month_index(F.col("month")) - _month_index(F.col("cohort_month"))).cast("int")
     )
@@ -93,11 +92,13 @@ def monthly_cohort_retention(t: Tables) -> DataFrame:
     return cells.withColumn("cohort_size", size)
 
 
-def customer_profile(t: Tables) -> DataFrame:
+def customer_profile(t: Tables, buyers: DataFrame | None = None) -> DataFrame:
     """One row per person: first and last purchase, orders, spend and states used.
 
     Lines are summed per order before the person join, so the shuffle to
-    people moves one row per order rather than one per line.
+    people moves one row per order rather than one per line.  A person's few
+    states are gathered as a set, because a second distinct count would send
+    every order once more.
     """
     spend = (
         t.items.select("order_id", line_value().alias("v"))
@@ -105,13 +106,13 @@ def customer_profile(t: Tables) -> DataFrame:
         .groupBy("order_id")
         .agg(F.sum("v").alias("order_spend"))
     )
-    rows = _delivered_people(t).join(spend, "order_id", "left")
+    rows = _delivered_people(t, buyers).join(spend, "order_id", "left")
     return rows.groupBy("customer_unique_id").agg(
         F.min("order_purchase_timestamp").alias("first_purchase"),
         F.max("order_purchase_timestamp").alias("last_purchase"),
         F.count_distinct("order_id").alias("orders"),
         F.coalesce(F.sum("order_spend"), F.lit(0)).cast("decimal(22,2)").alias("spend"),
-        F.count_distinct("customer_state").alias("states"),
+        F.size(F.collect_set("customer_state")).cast("long").alias("states"),
     )
 
 

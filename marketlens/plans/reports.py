@@ -2,8 +2,9 @@
 
 Each job writes versioned tables (see ``store``) under an output folder the
 caller chooses and returns a small DataFrame describing what it did.  The
-shared input (the fact table) is written once per job and read back by every
-analysis of the job.
+shared input (the fact table) is written once per job, in buckets of its order
+ids, and read back by every analysis of the job: the joins are not rebuilt, and
+distinct orders are counted where they lie.
 """
 
 from __future__ import annotations
@@ -17,25 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import delivery, geography, model, payments, quality, retention, revenue, rfm, sellers
-from marketlens.plans.store import latest_version, read_version, write_version
+from marketlens.plans.store import keyed_tables, latest_version, read_version, write_version
 from marketlens.session import computed_once
 from marketlens.sources import raw
 from marketlens.sources.tables import SCHEMAS, Tables
 
 
-def shared_facts(t: Tables, base: str) -> DataFrame:
-    """Write the fact table once, partitioned by month, and return it read back.
-
-    Analyses of a job read this table instead of rebuilding the joins; the
-    write cuts the lineage, survives lost executors, and lets month-range
-    reports prune whole partitions.
-    """
-    spark = t.orders.sparkSession
-    facts = model.order_facts(t)
-    path = write_version(facts.hint("rebalance", "month"), base, partition_by=["month"])
-    return read_version(spark, path, facts.schema).select(*model.FACT_COLUMNS)
-
-
 def require_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> None:
     """Fail with one clear error naming every missing input table."""
     jvm = spark.sparkContext._jvm
@@ -135,27 +123,28 @@ GROWTH_TABLES = (
 def growth_report(t: Tables, out_base: str, fmt: str = "parquet") -> DataFrame:
     """Build facts once, write the tables behind the five charts, return headline findings.
 
-    The fact table is written once (see ``shared_facts``) and every chart
+    The fact table is written once and every chart
     table reads it; the findings are read from the small written tables, so
     the returned DataFrame does not recompute anything large.
     """
     spark = t.orders.sparkSession
-    facts = shared_facts(t, f"{out_base.rstrip('/')}/order_facts")
-    counts = retention.customer_order_counts(t)
-    perf = computed_once(sellers.seller_performance(facts))
-    satisfaction = delivery.delivery_satisfaction(facts)
-    metrics = rfm.rfm_metrics(facts)
-    tables = {
-        "revenue_trend": lambda: revenue.revenue_trend(facts),
-        "repeat_rate": lambda: retention.repeat_rate(counts),
-        "order_frequency_head": lambda: retention.order_frequency_head(retention.order_frequency(counts)),
-        "delivery_satisfaction": lambda: satisfaction,
-        "state_satisfaction_flags": lambda: geography.state_satisfaction_flags(facts),
-        "rfm_segment_summary": lambda: rfm.rfm_segment_summary(rfm.rfm_segments(rfm.rfm_scores(metrics))),
-        "revenue_at_risk_quantile": lambda: sellers.revenue_at_risk_quantile(perf),
-        "delivered_installment_split": lambda: payments.delivered_installment_split(t.orders, t.payments),
-    }
-    done = write_all(tables, out_base, fmt, single_file=True)
+    with keyed_tables(spark) as keep:
+        facts = keep(model.order_facts(t), f"{out_base.rstrip('/')}/order_facts", "order_id")
+        counts = retention.customer_order_counts(t)
+        perf = computed_once(sellers.seller_performance(facts))
+        satisfaction = delivery.delivery_satisfaction(facts)
+        metrics = rfm.rfm_metrics(facts)
+        tables = {
+            "revenue_trend": lambda: revenue.revenue_trend(facts),
+            "repeat_rate": lambda: retention.repeat_rate(counts),
+            "order_frequency_head": lambda: retention.order_frequency_head(retention.order_frequency(counts)),
+            "delivery_satisfaction": lambda: satisfaction,
+            "state_satisfaction_flags": lambda: geography.state_satisfaction_flags(facts),
+            "rfm_segment_summary": lambda: rfm.rfm_segment_summary(rfm.rfm_segments(rfm.rfm_scores(metrics))),
+            "revenue_at_risk_quantile": lambda: sellers.revenue_at_risk_quantile(perf),
+            "delivered_installment_split": lambda: payments.delivered_installment_split(t.orders, t.payments),
+        }
+        done = write_all(tables, out_base, fmt, single_file=True)
     written = {name: read_version(spark, path, df.schema, fmt) for name, (path, df) in done.items()}
     return growth_findings(written)
 
@@ -240,20 +229,22 @@ def dashboard_feed(t: Tables, out_base: str) -> DataFrame:
     The facts are written once beside it and feed every panel.
     """
     base = out_base.rstrip("/")
-    facts = shared_facts(t, f"{base}/order_facts")
-    repeat = retention.repeat_rate(retention.customer_order_counts(t)).select(
-        F.try_divide(F.col("repeat_customers") * F.lit(100.0), F.col("total_customers")).alias("repeat_rate_pct"))
-    segments = rfm.rfm_segment_summary(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(facts))))
-    states = facts.where(F.col("customer_state").isNotNull()).groupBy("customer_state").agg(F.avg("review_score").alias("avg_score"))
-    feed = reduce(DataFrame.unionByName, [
-        _panel(revenue.revenue_trend(facts), "revenue_trend", F.col("month"), "revenue", "orders"),
-        _panel(repeat, "repeat_rate", F.lit("all"), "repeat_rate_pct"),
-        _panel(delivery.delivery_satisfaction(facts), "delivery_satisfaction", F.col("delivery_status"), "orders", "avg_score"),
-        _panel(segments, "rfm_segment_summary", F.col("segment"), "customers", "total_revenue"),
-        _panel(states, "state_performance", F.col("customer_state"), "avg_score"),
-    ])
-    # One small row per month, bucket, segment and state.
-    return read_version(t.orders.sparkSession, write_version(feed.repartition(1), f"{base}/feed"), feed.schema)
+    spark = t.orders.sparkSession
+    with keyed_tables(spark) as keep:
+        facts = keep(model.order_facts(t), f"{base}/order_facts", "order_id")
+        repeat = retention.repeat_rate(retention.customer_order_counts(t)).select(
+            F.try_divide(F.col("repeat_customers") * F.lit(100.0), F.col("total_customers")).alias("repeat_rate_pct"))
+        segments = rfm.rfm_segment_summary(rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(facts))))
+        states = facts.where(F.col("customer_state").isNotNull()).groupBy("customer_state").agg(F.avg("review_score").alias("avg_score"))
+        feed = reduce(DataFrame.unionByName, [
+            _panel(revenue.revenue_trend(facts), "revenue_trend", F.col("month"), "revenue", "orders"),
+            _panel(repeat, "repeat_rate", F.lit("all"), "repeat_rate_pct"),
+            _panel(delivery.delivery_satisfaction(facts), "delivery_satisfaction", F.col("delivery_status"), "orders", "avg_score"),
+            _panel(segments, "rfm_segment_summary", F.col("segment"), "customers", "total_revenue"),
+            _panel(states, "state_performance", F.col("customer_state"), "avg_score"),
+        ])
+        # One small row per month, bucket, segment and state.
+        return read_version(spark, write_version(feed.repartition(1), f"{base}/feed"), feed.schema)
 
 
 def load_exports(spark: SparkSession, data_dir: str, out_base: str, fmt: str = "csv") -> Tables:
@@ -265,8 +256,8 @@ def load_exports(spark: SparkSession, data_dir: str, out_base: str, fmt: str = "
     return Tables.from_mapping(loaded)
 
 
-def suite_queries() -> dict[str, Callable[[Tables, DataFrame], DataFrame]]:
-    """Every exact analysis as ``fn(tables, facts)``; ``facts`` is shared."""
+def suite_queries(buyers: DataFrame | None = None) -> dict[str, Callable[[Tables, DataFrame], DataFrame]]:
+    """Every exact analysis as ``fn(tables, facts)``; ``facts`` and ``buyers`` (see ``model.buyer_orders``) are shared."""
     shared: dict[str, DataFrame] = {}
     lock = Lock()
 
@@ -278,7 +269,7 @@ def suite_queries() -> dict[str, Callable[[Tables, DataFrame], DataFrame]]:
             return shared[name]
 
     def counts(t):
-        return once("counts", lambda: retention.customer_order_counts(t))
+        return once("counts", lambda: retention.customer_order_counts(t, buyers))
 
     def performance(f):
         return once("performance", lambda: sellers.seller_performance(f))
@@ -310,13 +301,13 @@ def suite_queries() -> dict[str, Callable[[Tables, DataFrame], DataFrame]]:
         "repeat_rate": lambda t, f: retention.repeat_rate(counts(t)),
         "order_frequency": lambda t, f: retention.order_frequency(counts(t)),
         "order_frequency_head": lambda t, f: retention.order_frequency_head(retention.order_frequency(counts(t))),
-        "monthly_cohort_retention": lambda t, f: retention.monthly_cohort_retention(t),
-        "customer_profile": lambda t, f: retention.customer_profile(t),
+        "monthly_cohort_retention": lambda t, f: retention.monthly_cohort_retention(t, buyers),
+        "customer_profile": lambda t, f: retention.customer_profile(t, buyers),
         "delivery_buckets": lambda t, f: delivery.delivery_buckets(t.orders),
         "delivery_review_scores": lambda t, f: delivery.delivery_review_scores(t),
         "delivery_satisfaction": lambda t, f: delivery.delivery_satisfaction(f),
         "delivery_score_gap": lambda t, f: delivery.delivery_score_gap(delivery.delivery_satisfaction(f)),
-        "state_delivery_delay": lambda t, f: delivery.state_delivery_delay(t),
+        "state_delivery_delay": lambda t, f: delivery.state_delivery_delay(t, buyers),
         "monthly_late_delivery_share": lambda t, f: delivery.monthly_late_delivery_share(t.orders),
         "seller_scorecard": lambda t, f: sellers.seller_scorecard(t),
         "seller_performance": lambda t, f: performance(f),
@@ -324,7 +315,7 @@ def suite_queries() -> dict[str, Callable[[Tables, DataFrame], DataFrame]]:
         "revenue_at_risk_quantile": lambda t, f: sellers.revenue_at_risk_quantile(performance(f)),
         "low_rated_sellers": lambda t, f: sellers.low_rated_sellers(performance(f), t.sellers),
         "interstate_revenue_flow": lambda t, f: geography.interstate_revenue_flow(f),
-        "state_revenue_share": lambda t, f: geography.state_revenue_share(t),
+        "state_revenue_share": lambda t, f: geography.state_revenue_share(t, buyers=buyers),
         "state_performance": lambda t, f: geography.state_performance(f),
         "state_satisfaction_flags": lambda t, f: geography.state_satisfaction_flags(f),
         "payment_mix": lambda t, f: payments.payment_mix(t.payments),
@@ -332,7 +323,7 @@ def suite_queries() -> dict[str, Callable[[Tables, DataFrame], DataFrame]]:
         "delivered_payment_mix": lambda t, f: payments.delivered_payment_mix(t.orders, t.payments),
         "delivered_installment_split": lambda t, f: payments.delivered_installment_split(t.orders, t.payments),
         "payment_reconciliation": lambda t, f: payments.payment_reconciliation(t.orders, t.items, t.payments),
-        "rfm_base": lambda t, f: rfm.rfm_base(t),
+        "rfm_base": lambda t, f: rfm.rfm_base(t, buyers),
         "rfm_metrics": lambda t, f: rfm.rfm_metrics(f),
         "rfm_scores": lambda t, f: scores(f),
         "rfm_segments": lambda t, f: rfm.rfm_segments(scores(f)),
@@ -340,9 +331,32 @@ def suite_queries() -> dict[str, Callable[[Tables, DataFrame], DataFrame]]:
     }
 
 
+# The column that most analyses join or count each table by.
+INPUT_KEYS = {
+    "orders": "order_id", "items": "order_id", "payments": "order_id", "reviews": "order_id",
+    "customers": "customer_id", "products": "product_id", "sellers": "seller_id",
+}
+
+
+def by_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt out as its buckets will be, so that each bucket is one file."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def keyed_inputs(t: Tables, base: str, keep: Callable[[DataFrame, str, str], DataFrame]) -> Tables:
+    """The tables stored by key: each is shuffled once for all analyses instead of once in each."""
+    return Tables(**{
+        field: keep(by_key(getattr(t, field), key), f"{base}/{Tables.STORAGE[field]}", key)
+        for field, key in INPUT_KEYS.items()})
+
+
 def analysis_suite(t: Tables, out_base: str) -> DataFrame:
     """Run every exact analysis over one set of inputs, one written table per query.
 
+    The inputs are first stored by key, and delivered orders with their buyers
+    beside them, so that the analyses move few rows of their own.  All rows of
+    one order are then read by one task where orders are joined or counted.
+
     Jobs that write tables of their own (loading, the quality report, the
     segmentation with its snapshot) are not analyses and run by themselves.
 
@@ -350,11 +364,15 @@ def analysis_suite(t: Tables, out_base: str) -> DataFrame:
     rows_written) counted from the written tables.
     """
     spark = t.orders.sparkSession
-    facts = shared_facts(t, f"{out_base.rstrip('/')}/order_facts")
-    queries = suite_queries()
-    done = write_all({name: (lambda fn=fn: fn(t, facts)) for name, fn in queries.items()
-                      if name != "order_facts"}, out_base)
-    done["order_facts"] = (latest_version(spark, f"{out_base.rstrip('/')}/order_facts"), facts)
+    base = out_base.rstrip("/")
+    with keyed_tables(spark) as keep:
+        t = keyed_inputs(t, f"{base}/inputs", keep)
+        buyers = keep(by_key(model.buyer_orders(t), "order_id"), f"{base}/inputs/buyer_orders", "order_id")
+        facts = keep(model.order_facts(t, buyers=buyers), f"{base}/order_facts", "order_id")
+        queries = suite_queries(buyers)
+        done = write_all({name: (lambda fn=fn: fn(t, facts)) for name, fn in queries.items()
+                          if name != "order_facts"}, out_base)
+    done["order_facts"] = (latest_version(spark, f"{base}/order_facts"), facts)
     parts = [
         spark.read.schema(df.schema).parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
         .select(F.lit(name).alias("query_name"), "rows_written")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import queries as Q
-from marketlens.operators import model
+from marketlens.operators import geography, model
 from marketlens.plans import reports, upsert
 from marketlens.sources.tables import read_tables
 
@@ -70,6 +70,21 @@ def test_analysis_suite_counts_rows(spark, odd_dir, tmp_path):
         assert got[name] == getattr(Q, name)(spark, odd_dir).count()
 
 
+def test_analyses_of_the_suite_count_orders_where_they_lie(spark, odd_dir, tmp_path, monkeypatch):
+    plans = []
+    analysis = geography.state_performance
+
+    def seen(facts):
+        orders = facts.select("customer_state", "order_id").distinct()
+        plans.append(orders._jdf.queryExecution().executedPlan().toString())
+        return analysis(facts)
+
+    monkeypatch.setattr(geography, "state_performance", seen)
+    reports.analysis_suite(read_tables(spark, odd_dir), str(tmp_path / "s"))
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert not [table.name for table in spark.catalog.listTables() if table.name.startswith("marketlens_")]
+
+
 def test_merge_replaces_changed_orders_and_is_idempotent(spark, odd_dir, tmp_path):
     t = read_tables(spark, odd_dir)
     base = str(tmp_path / "facts")
